@@ -9,6 +9,7 @@ columns). Exact quantiles come from the distributed ranks of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,13 +162,35 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
             .orderBy(F.desc("n"), F.asc_nulls_last(col(column))))
 
 
+def _typed_long(df: DataFrame, names: Sequence[str]) -> list[tuple[DataFrame, T.DataType]]:
+    """Present values in long form ``(column_name, value)``, one frame per column type,
+    so values keep their own type (and their own equality) until after grouping."""
+    by_type: dict[str, list[str]] = {}
+    types: dict[str, T.DataType] = {}
+    for n in names:
+        t = df.schema[n].dataType
+        by_type.setdefault(t.simpleString(), []).append(n)
+        types[t.simpleString()] = t
+    out = []
+    for key, cols in by_type.items():
+        sel = df.select(*[F.when(missing(df, n), F.lit(None)).otherwise(col(n)).alias(n) for n in cols])
+        longf = sel.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
+        out.append((longf, types[key]))
+    return out
+
+
 def value_counts_all(df: DataFrame, exclude: Sequence[str] = ("id",)) -> DataFrame:
-    """``(column_name, value as text, n)`` for every column but ``exclude``, one scan."""
+    """``(column_name, value as text, n)`` for every column but ``exclude``.
+
+    Values are counted in their own type (one long frame per type, map-side
+    combined) and turned into text only afterwards, on the distinct values.
+    """
     names = [c for c in df.columns if c not in set(exclude)]
-    texts = df.select(*[F.when(missing(df, n), F.lit(None).cast("string"))
-                        .otherwise(value_text(col(n), df.schema[n].dataType)).alias(n) for n in names])
-    longf = texts.unpivot([], names, "column_name", "value").where(F.col("value").isNotNull())
-    return longf.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    parts = []
+    for longf, t in _typed_long(df, names):
+        counted = longf.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counted.select("column_name", value_text(F.col("value"), t).alias("value"), "n"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -200,10 +223,17 @@ def quantiles_approx(df: DataFrame, column: str, probs: Sequence[float],
 
 
 def distinct_count_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of present values per column."""
-    out = _per_column(df, {"approx": lambda n: F.approx_count_distinct(
-        F.when(present(df, n), col(n)), rsd)})
-    return out.select("column_name", F.col("approx").cast("double").alias("approx_distinct"))
+    """HyperLogLog++ distinct counts of present values per column: one sketch per
+    column, grouped over the long form (one frame per column type)."""
+    parts = []
+    for longf, t in _typed_long(df, df.columns):
+        v = F.col("value") + F.lit(0.0) if isinstance(t, (T.DoubleType, T.FloatType)) else F.col("value")
+        parts.append(longf.groupBy("column_name").agg(
+            F.approx_count_distinct(v, rsd).cast("double").alias("approx_distinct")))
+    counted = reduce(DataFrame.unionByName, parts)
+    return _join_on(df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string"),
+                    counted, ["column_name"], how="left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0.0)).alias("approx_distinct"))
 
 
 def crosstab(df: DataFrame, rows: str, cols: str, margins: bool = True, total_label: str = "All") -> DataFrame:

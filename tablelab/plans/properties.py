@@ -184,3 +184,28 @@ COUNTY_LOGERROR_SQL = f"""
 SELECT county, count(*) AS n_rows, avg(logerror) AS mean_logerror
 FROM ({WRANGLE_PROPERTIES_SQL}) GROUP BY county
 """
+
+
+def split_cleaned(cleaned: DataFrame, seed: int = 123) -> DataFrame:
+    """test = ceil(0.2 n), validate = ceil(0.3 m) of the rest, train the remainder."""
+    from tablelab.operators.features import hash_split, holdout_sizes
+
+    return hash_split(cleaned, lambda n: holdout_sizes(n, 0.2, 0.3), seed)
+
+
+def split_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_cleaned(wrangle_properties(spark, data_dir))
+
+
+def scale_split(split: DataFrame):
+    """Min-max scale every numeric column but parcelid, fitted on train; returns the
+    scaled rows and the fitted scaler (minimum and range per column)."""
+    from tablelab.operators.features import fit_minmax, numeric_double_columns
+
+    names = numeric_double_columns(split, exclude=("parcelid",))
+    scaler = fit_minmax(split.where(F.col("split") == "train"), names)
+    return scaler.transform(split), scaler
+
+
+def scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scale_split(split_properties(spark, data_dir))[0]
