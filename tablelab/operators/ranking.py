@@ -11,6 +11,11 @@ An unpartitioned window sorts every row in one task. Instead:
    and turn the totals into offsets with a window over that small table;
 4. take a running sum only inside each (group, bucket).
 
+The small tables (bucket offsets, requested ranks) are joined without hints:
+adaptive execution measures their shuffled size at runtime and switches those
+joins to broadcast joins when they are under the broadcast threshold, falling
+back to shuffled joins otherwise.
+
 ``rows_below = bucket offset + running sum before the value``, and the
 mid-rank is ``rows_below + (count + 1) / 2``. Exact quantiles need the running
 sum only in the few buckets that hold a requested rank.
@@ -26,11 +31,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, present
-from tablelab.operators.relational import sized_broadcast
 
 # Distinct values one window task sorts at most (on average).
 VALUES_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 65_536
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -65,13 +68,18 @@ def value_counts_by_group(df: DataFrame, value: str, groups: Sequence[str] = ())
 
 
 def _bucketed(vc: DataFrame, values_per_bucket: int) -> DataFrame:
-    """Attach a range bucket to each distinct value, balanced over the distinct values."""
+    """Attach a range bucket to each distinct value, balanced over the distinct values.
+
+    The number of distinct values decides the bucket count; when more than one
+    bucket is needed, approximate quantiles of the distinct values give the
+    boundaries (bounded by the bucket count).
+    """
     n_distinct = vc.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_distinct / max(1, values_per_bucket))))
+    n_buckets = max(1, math.ceil(n_distinct / max(1, values_per_bucket)))
     if n_buckets == 1:
         return vc.withColumn("bucket", F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = vc.approxQuantile("value", probs, 1.0 / (4 * n_buckets))
+    bounds = vc.agg(F.percentile_approx("value", probs, max(10_000, 4 * n_buckets))).first()[0]
     splits = [-math.inf] + sorted(set(b for b in bounds if math.isfinite(b))) + [math.inf]
     if len(splits) <= 2:
         return vc.withColumn("bucket", F.lit(0))
@@ -99,9 +107,8 @@ def cumulative_ranks(vc: DataFrame, groups: Sequence[str] = (),
 
     ``below`` is the number of rows of the group with a smaller value.
     """
-    vc = vc.persist()
     bucketed = _bucketed(vc, values_per_bucket)
-    offsets = sized_broadcast(_offsets(bucketed, groups).select(*groups, "bucket", "boff"))
+    offsets = _offsets(bucketed, groups).select(*groups, "bucket", "boff")
     ranked = _join_on(_within(bucketed, groups), offsets, [*groups, "bucket"])
     return ranked.select(
         *vc.columns,
@@ -130,9 +137,8 @@ def exact_quantiles_of_counts(vc: DataFrame, probs: Sequence[float] | Column,
     ``probs`` is a list of probabilities, or an array Column evaluated per group
     over the group's ``n`` (for depths that depend on the group's size).
     """
-    vc = vc.persist()
-    bucketed = _bucketed(vc, values_per_bucket).persist()
-    offsets = _offsets(bucketed, groups).persist()
+    bucketed = _bucketed(vc, values_per_bucket)
+    offsets = _offsets(bucketed, groups)
     sizes = offsets.groupBy(*groups).agg(F.sum("btotal").alias("n"))
     prob_array = probs if isinstance(probs, Column) else F.array(*[F.lit(float(p)) for p in probs])
     h = (F.col("q") * (F.col("n") - F.lit(1)))
@@ -145,8 +151,8 @@ def exact_quantiles_of_counts(vc: DataFrame, probs: Sequence[float] | Column,
     # Which bucket holds each requested rank: a join of two small tables.
     located = _join_on(ranks, offsets, groups,
                        extra=(F.col("r") >= F.col("boff")) & (F.col("r") < F.col("boff") + F.col("btotal")))
-    located = sized_broadcast(located.select(*groups, "bucket", "r"))
-    wanted = sized_broadcast(located.select(*groups, "bucket").distinct())
+    located = located.select(*groups, "bucket", "r")
+    wanted = located.select(*groups, "bucket").distinct()
     # Running sums only inside the buckets that hold a requested rank.
     needed = _join_on(bucketed, wanted, [*groups, "bucket"], how="left_semi")
     inside = _join_on(_within(needed, groups),
@@ -154,7 +160,7 @@ def exact_quantiles_of_counts(vc: DataFrame, probs: Sequence[float] | Column,
     inside = inside.withColumn("below", F.col("boff") + F.col("_within"))
     at_rank = _join_on(inside, located, [*groups, "bucket"],
                        extra=(F.col("r") >= F.col("below")) & (F.col("r") < F.col("below") + F.col("cnt")))
-    at_rank = sized_broadcast(at_rank.select(*groups, "r", F.col("value").alias("v")))
+    at_rank = at_rank.select(*groups, "r", F.col("value").alias("v"))
     lo = at_rank.select(*groups, F.col("r").alias("lo"), F.col("v").alias("v_lo"))
     hi = at_rank.select(*groups, F.col("r").alias("hi"), F.col("v").alias("v_hi"))
     out = _join_on(_join_on(requests, lo, [*groups, "lo"]), hi, [*groups, "hi"])
