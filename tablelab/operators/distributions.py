@@ -39,7 +39,8 @@ def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float,
 def bin_of(value: Column, lo: float, hi: float, bins: int) -> Column:
     """Equal-width bin: min(bins - 1, floor((x - lo) / w)); the last bin holds hi."""
     w = (hi - lo) / bins
-    return F.least(F.lit(bins - 1), F.floor((value - F.lit(lo)) / F.lit(w))).cast("int")
+    # least() skips nulls, so a missing value must stay null explicitly
+    return F.when(value.isNotNull(), F.least(F.lit(bins - 1), F.floor((value - F.lit(lo)) / F.lit(w)))).cast("int")
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

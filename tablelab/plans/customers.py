@@ -120,3 +120,65 @@ def keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablelab.sources.keyed import read_by_key_ranges
 
     return read_by_key_ranges(spark, read_table(spark, data_dir, "shoppers"), "customer_id", 4)
+
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+KEYED_TABLE_SQL = "SELECT * FROM shoppers"
+
+
+def _hist_sql(table: str, column: str, bins: int) -> str:
+    return f"""
+SELECT '{column}' AS column_name, g.bin::INT AS bin, lo + g.bin * (hi - lo) / {bins} AS lower,
+       lo + (g.bin + 1) * (hi - lo) / {bins} AS upper,
+       (SELECT count(*) FROM {table} t WHERE t.{column} IS NOT NULL
+          AND least({bins - 1}, floor((t.{column} - lo) / ((hi - lo) / {bins}))) = g.bin) AS n
+FROM range({bins}) g(bin),
+     (SELECT CASE WHEN min({column}) = max({column}) THEN min({column}) - 0.5 ELSE min({column}) END::DOUBLE AS lo,
+             CASE WHEN min({column}) = max({column}) THEN max({column}) + 0.5 ELSE max({column}) END::DOUBLE AS hi
+      FROM {table})
+"""
+
+
+HISTOGRAM_ALL_SQL = "\nUNION ALL\n".join(_hist_sql("shoppers", c, 20) for c in MEASURES)
+
+IQR_BOUNDS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence,
+       q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM shoppers)""" for c in MEASURES)
+
+BOX_STATS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS n, q1, med AS median, q3, q3 - q1 AS iqr,
+       min({c}) FILTER (WHERE {c} >= q1 - 1.5 * (q3 - q1))::DOUBLE AS whisker_low,
+       max({c}) FILTER (WHERE {c} <= q3 + 1.5 * (q3 - q1))::DOUBLE AS whisker_high,
+       count(*) FILTER (WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM shoppers, (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med,
+                       quantile_cont({c}, 0.75) AS q3 FROM shoppers)
+GROUP BY q1, med, q3""" for c in MEASURES)
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT gender FROM shoppers"
+
+FREQ_TABLE_SQL = """
+SELECT gender, count(*) AS n,
+       round_even(100.0 * count(*) / (SELECT count(gender) FROM shoppers), 2) AS percent
+FROM shoppers WHERE gender IS NOT NULL GROUP BY gender
+"""
+
+GROUP_MEANS_SQL = """
+SELECT gender, false AS is_total, avg(age) AS mean_age, avg(annual_income) AS mean_annual_income,
+       avg(spending_score) AS mean_spending_score
+FROM shoppers WHERE gender IS NOT NULL GROUP BY gender
+UNION ALL
+SELECT NULL, true, avg(age), avg(annual_income), avg(spending_score) FROM shoppers
+"""
+
+
+def _letter_values_long_sql() -> str:
+    from tablelab.plans.parcels import letter_values_sql
+
+    longf = " UNION ALL ".join(f"SELECT '{c}' AS measurement, gender, {c}::DOUBLE AS value FROM shoppers "
+                               f"WHERE gender IS NOT NULL" for c in MEASURES)
+    return letter_values_sql(f"({longf})", "value", ["measurement", "gender"])
+
+
+LETTER_VALUES_LONG_SQL = _letter_values_long_sql()

@@ -74,3 +74,41 @@ def validate_txns_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def validate_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, deduplicated transaction records (the quarantine is written beside them)."""
     return validate_txns_tables(spark, data_dir)[0]
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+_LOGERROR = "CASE WHEN isnan(logerror) THEN NULL ELSE logerror END"
+
+LATEST_PER_KEY_SQL = f"""
+SELECT parcelid, {_LOGERROR} AS logerror, max(transactiondate) AS transactiondate
+FROM parcel_txns GROUP BY ALL
+"""
+
+TXN_STREAM_LATEST_SQL = f"""
+SELECT parcelid, {_LOGERROR} AS logerror, max(transactiondate) AS transactiondate,
+       count(DISTINCT id) AS n_txns
+FROM parcel_txns GROUP BY ALL
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT {_LOGERROR} AS x FROM parcel_txns),
+r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+b AS (SELECT least(9, floor((x - lo) / ((hi - lo) / 10)))::INT AS bin FROM v, r WHERE x IS NOT NULL)
+SELECT g.bin::INT AS bin, lo + g.bin * (hi - lo) / 10 AS lower, lo + (g.bin + 1) * (hi - lo) / 10 AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM range(10) g(bin), r
+"""
+
+QUANTILES_SQL = f"""
+SELECT unnest([0.01, 0.25, 0.5, 0.75, 0.99]) AS q,
+       unnest(quantile_cont(x, [0.01, 0.25, 0.5, 0.75, 0.99])) AS value
+FROM (SELECT {_LOGERROR} AS x FROM parcel_txns WHERE {_LOGERROR} IS NOT NULL)
+"""
+
+VALIDATE_TXNS_SQL = f"""
+SELECT DISTINCT t.id, t.parcelid, t.logerror, t.transactiondate
+FROM parcel_txns t
+WHERE t.logerror IS NOT NULL AND NOT isnan(t.logerror)
+  AND t.parcelid IN (SELECT parcelid FROM parcels)
+"""
