@@ -49,3 +49,12 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
     want.sort(key=_key)
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), f"row differs:\n  got  {g}\n  want {w}"
+
+
+def canon(rows) -> list[tuple]:
+    """Rows as a sorted list of tuples, nulls ordered first, NaN made comparable."""
+    def cell(v):
+        if isinstance(v, float) and math.isnan(v):
+            return (1, "NaN")
+        return (0, v) if v is not None else (-1, 0)
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple(cell(v) for v in r))
