@@ -1,14 +1,17 @@
 """Exploration reports over the property train part.
 
-Each report returns a dict of named, bounded DataFrames (frequency tables,
-summaries, histogram and box numbers, tests, chart tables). :func:`stack`
-turns such a dict into one long table - ``(table, variable, key, measure,
-value)`` - so a whole report can be written or compared as one result.
+Each report returns a dict of named builders of bounded DataFrames (frequency
+tables, summaries, histogram and box numbers, tests, chart tables). :func:`stack`
+builds and writes the tables concurrently - they are independent jobs, so a
+cluster runs many at once instead of idling through one small job at a time -
+and reads them back as one long table, ``(table, key, measure, value)``, so a
+whole report can be written or compared as one result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ from tablelab.operators import distributions, profile, stats
 from tablelab.plans.properties import split_properties
 from tablelab.sources.storage import new_table_path, write_new_table
 
+# Report tables built and written at the same time.
+CONCURRENT_TABLES = 8
+
+Builder = Callable[[], DataFrame]
+
 CLASS = "county"
 TARGET = "logerror"
 QUANT_VARS = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt",
@@ -31,43 +39,43 @@ def with_flags(df: DataFrame, flags: Mapping[str, F.Column] = FLAGS) -> DataFram
     return df.withColumns({name: cond.cast("int") for name, cond in flags.items()})
 
 
-def univariate(train: DataFrame, cat_vars: Sequence[str], quant_vars: Sequence[str]) -> dict[str, DataFrame]:
-    out: dict[str, DataFrame] = {}
+def univariate(train: DataFrame, cat_vars: Sequence[str], quant_vars: Sequence[str]) -> dict[str, Builder]:
+    out: dict[str, Builder] = {}
     for c in cat_vars:
-        out[f"freq:{c}"] = profile.freq_table(train, c)
-    out["summary"] = profile.describe(train, list(quant_vars))
-    out["histogram"] = distributions.histograms(train, list(quant_vars), bins=20)
-    out["box"] = distributions.box_stats(train, list(quant_vars))
+        out[f"freq:{c}"] = lambda c=c: profile.freq_table(train, c)
+    out["summary"] = lambda: profile.describe(train, list(quant_vars))
+    out["histogram"] = lambda: distributions.histograms(train, list(quant_vars), bins=20)
+    out["box"] = lambda: distributions.box_stats(train, list(quant_vars))
     return out
 
 
 def bivariate(train: DataFrame, cls: str, target: str, flags: Sequence[str],
-              quant_vars: Sequence[str]) -> dict[str, DataFrame]:
-    out: dict[str, DataFrame] = {}
+              quant_vars: Sequence[str]) -> dict[str, Builder]:
+    out: dict[str, Builder] = {}
     for f in flags:
-        out[f"crosstab:{f}"] = profile.crosstab(train, f, cls)
-        out[f"chi2:{f}"] = stats.chi2_test(train, f, cls)
-        out[f"mann_whitney:{f}"] = stats.mann_whitney(train, target, f)
-        out[f"rate:{f}"] = distributions.rate_by_class(train, col(f), col(cls), cls)
+        out[f"crosstab:{f}"] = lambda f=f: profile.crosstab(train, f, cls)
+        out[f"chi2:{f}"] = lambda f=f: stats.chi2_test(train, f, cls)
+        out[f"mann_whitney:{f}"] = lambda f=f: stats.mann_whitney(train, target, f)
+        out[f"rate:{f}"] = lambda f=f: distributions.rate_by_class(train, col(f), col(cls), cls)
     keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns]))
     for q in quant_vars:
-        out[f"summary_by:{q}"] = profile.describe_by(train, q, cls)
-        out[f"spearman:{q}"] = stats.spearman(train, target, q)
-        out[f"letter_values:{q}"] = distributions.letter_values(train, q, [cls])
-        out[f"swarm:{q}"] = distributions.swarm_points(keyed, q, cls, "_row")
-        out[f"scatter:{q}"] = distributions.scatter_grid(train, q, target, cls, bins=20)
+        out[f"summary_by:{q}"] = lambda q=q: profile.describe_by(train, q, cls)
+        out[f"spearman:{q}"] = lambda q=q: stats.spearman(train, target, q)
+        out[f"letter_values:{q}"] = lambda q=q: distributions.letter_values(train, q, [cls])
+        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, cls, "_row")
+        out[f"scatter:{q}"] = lambda q=q: distributions.scatter_grid(train, q, target, cls, bins=20)
     return out
 
 
-def multivariate(train: DataFrame, cls: str, flag: str, quant_vars: Sequence[str]) -> dict[str, DataFrame]:
+def multivariate(train: DataFrame, cls: str, flag: str, quant_vars: Sequence[str]) -> dict[str, Builder]:
     keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns])).withColumn(
         "_class_flag", F.concat_ws("|", col(cls).cast("string"), col(flag).cast("string")))
-    out: dict[str, DataFrame] = {}
+    out: dict[str, Builder] = {}
     for q in quant_vars:
-        out[f"swarm:{q}"] = distributions.swarm_points(keyed, q, "_class_flag", "_row")
-    out["density"] = distributions.density_by_group(train, list(quant_vars), cls)
-    out["pairs"] = distributions.pair_grid(train, list(quant_vars), cls, bins=10)
-    out["letter_values_long"] = distributions.letter_values_long(train, list(quant_vars), cls)
+        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, "_class_flag", "_row")
+    out["density"] = lambda: distributions.density_by_group(train, list(quant_vars), cls)
+    out["pairs"] = lambda: distributions.pair_grid(train, list(quant_vars), cls, bins=10)
+    out["letter_values_long"] = lambda: distributions.letter_values_long(train, list(quant_vars), cls)
     return out
 
 
@@ -87,15 +95,21 @@ def stack_one(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("table"), "key", "measure", "value")
 
 
-def stack(tables: Mapping[str, DataFrame], spark: SparkSession | None = None) -> DataFrame:
-    """All tables of a report as one long table. Each table is written to its own
-    folder under one report folder as soon as it is computed, so every plan stays
+def stack(tables: Mapping[str, Builder], spark: SparkSession,
+          concurrency: int = CONCURRENT_TABLES) -> DataFrame:
+    """All tables of a report as one long table. Each table is built and written to
+    its own folder under one report folder, several at a time, so every plan stays
     short; the report is the folder read back."""
-    session = spark or next(iter(tables.values())).sparkSession
-    root = new_table_path(session, "report")
-    for i, (name, df) in enumerate(tables.items()):
-        stack_one(name, df).write.mode("errorifexists").parquet(f"{root}/part={i:04d}")
-    return session.read.parquet(root).drop("part")
+    root = new_table_path(spark, "report")
+
+    def write(i: int, name: str, build: Builder) -> None:
+        stack_one(name, build()).write.mode("errorifexists").parquet(f"{root}/part={i:04d}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tables)))) as pool:
+        done = [pool.submit(write, i, name, build) for i, (name, build) in enumerate(tables.items())]
+        for d in done:
+            d.result()
+    return spark.read.parquet(root).drop("part")
 
 
 def property_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,23 +121,23 @@ def property_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def univariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(univariate(property_train(spark, data_dir), CAT_VARS, [*QUANT_VARS, TARGET]))
+    return stack(univariate(property_train(spark, data_dir), CAT_VARS, [*QUANT_VARS, TARGET]), spark)
 
 
 def bivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(bivariate(property_train(spark, data_dir), CLASS, TARGET, list(FLAGS), QUANT_VARS))
+    return stack(bivariate(property_train(spark, data_dir), CLASS, TARGET, list(FLAGS), QUANT_VARS), spark)
 
 
 def multivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(multivariate(property_train(spark, data_dir), CLASS, "many_baths", QUANT_VARS[:4]))
+    return stack(multivariate(property_train(spark, data_dir), CLASS, "many_baths", QUANT_VARS[:4]), spark)
 
 
 def explore_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, split, and run all three reports on the train part."""
     train = property_train(spark, data_dir)
-    tables: dict[str, DataFrame] = {}
+    tables: dict[str, Builder] = {}
     for prefix, part in (("univariate", univariate(train, CAT_VARS, [*QUANT_VARS, TARGET])),
                          ("bivariate", bivariate(train, CLASS, TARGET, list(FLAGS), QUANT_VARS)),
                          ("multivariate", multivariate(train, CLASS, "many_baths", QUANT_VARS[:4]))):
         tables.update({f"{prefix}/{k}": v for k, v in part.items()})
-    return stack(tables)
+    return stack(tables, spark)
