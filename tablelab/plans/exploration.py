@@ -32,11 +32,12 @@ TARGET = "logerror"
 QUANT_VARS = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt",
               "lotsizesquarefeet", "yearbuilt"]
 CAT_VARS = ["county", "heatingorsystemdesc"]
-FLAGS = {"many_baths": F.col("bathroomcnt") > 4, "many_beds": F.col("bedroomcnt") > 3}
+# Binary flags of the train part, as SQL conditions.
+FLAGS = {"many_baths": "bathroomcnt > 4", "many_beds": "bedroomcnt > 3"}
 
 
-def with_flags(df: DataFrame, flags: Mapping[str, F.Column] = FLAGS) -> DataFrame:
-    return df.withColumns({name: cond.cast("int") for name, cond in flags.items()})
+def with_flags(df: DataFrame, flags: Mapping[str, str] = FLAGS) -> DataFrame:
+    return df.withColumns({name: F.expr(cond).cast("int") for name, cond in flags.items()})
 
 
 def univariate(train: DataFrame, cat_vars: Sequence[str], quant_vars: Sequence[str]) -> dict[str, Builder]:

@@ -107,6 +107,17 @@ def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new_table(wrangle(acquire_properties(spark, data_dir)), "wrangle_properties")
 
 
+def jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acquisition as one SQL query over the folder's tables, its result written
+    as a table. The same query text runs in a database through
+    :func:`tablelab.sources.sql_query.read_query` with a JDBC URL."""
+    from tablelab.sources.sql_query import read_query, register_views
+
+    parcels, txns, lookups = read_sources(spark, data_dir)
+    register_views({"parcels": parcels, "parcel_txns": txns, **lookups})
+    return write_new_table(read_query(spark, ACQUIRE_PROPERTIES_SQL), "jdbc_query")
+
+
 def county_summary(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("county").agg(F.count(F.lit(1)).alias("n_rows"),
                                          F.avg("logerror").alias("mean_logerror"))
