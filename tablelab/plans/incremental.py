@@ -15,7 +15,6 @@ twice; an uncommitted folder is ignored. Nothing is deleted.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,24 +68,10 @@ def apply_batches(spark: SparkSession, location: str, side: DataFrame, batches:
     return stored
 
 
-def delivery_batches(txns: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Consecutive batches of the table in file order (file name, then row position)."""
-    pos = txns.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(r[0] for r in pos.select("_file").distinct().collect())
-    if len(files) != 1:
-        raise ValueError("delivery batches are defined over a single delivered file")
-    n = pos.count()
-    size = max(1, math.ceil(n / max(1, n_batches)))
-    return [pos.where((F.col("_row") >= b * size) & (F.col("_row") < (b + 1) * size)).drop("_file", "_row")
-            for b in range(math.ceil(n / size))]
-
-
-def acquire_properties_incremental(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
-    """Deliver the transactions in ``n_batches`` consecutive batches and merge each."""
-    parcels, txns, lookups = read_sources(spark, data_dir)
-    side = parcel_side(parcels, lookups)
-    location = new_table_path(spark, "acquire_properties_incremental")
-    return apply_batches(spark, location, side, delivery_batches(txns, n_batches))
+def refresh_properties(spark: SparkSession, parcels: DataFrame, lookups: Mapping[str, DataFrame],
+                       location: str, batches: list[DataFrame]) -> DataFrame:
+    """Merge transaction ``batches`` into the property table kept at ``location``."""
+    return apply_batches(spark, location, parcel_side(parcels, lookups), batches)
 
 
 def acquire_properties_cached(spark: SparkSession, data_dir: str) -> DataFrame:

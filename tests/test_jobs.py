@@ -284,7 +284,7 @@ def test_incremental_any_batches_and_resume(spark):
     p, t, lk = properties.read_sources(spark, folder)
     side = incremental.parcel_side(p, lk)
     want = canon(properties.build_properties(p, t, lk).collect())
-    batches = incremental.delivery_batches(t, 5)
+    batches = t.randomSplit([1.0] * 5, seed=7)
     location = new_table_path(spark, "incremental_test")
     incremental.apply_batches(spark, location, side, batches[:2])  # stopped after two batches
     resumed = incremental.apply_batches(spark, location, side, batches)
@@ -292,7 +292,7 @@ def test_incremental_any_batches_and_resume(spark):
     again = incremental.apply_batches(spark, location, side, batches)  # nothing left to apply
     assert canon(again.collect()) == want
     other = incremental.apply_batches(spark, new_table_path(spark, "incremental_test"), side,
-                                      incremental.delivery_batches(t, 2))
+                                      t.randomSplit([1.0, 1.0], seed=3))
     assert canon(other.collect()) == want
 
 
