@@ -11,6 +11,10 @@ An unpartitioned window sorts every row in one task. Instead:
    and turn the totals into offsets with a window over that small table;
 4. take a running sum only inside each (group, bucket).
 
+The value-count table is written once to the shared folder and read back, so
+counting its distinct values and every branch of the plan start from that
+short scan instead of re-reading and re-aggregating the source.
+
 The small tables (bucket offsets, requested ranks) are joined without hints:
 adaptive execution measures their shuffled size at runtime and switches those
 joins to broadcast joins when they are under the broadcast threshold, falling
@@ -31,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, present
+from tablelab.sources.storage import write_new_table
 
 # Distinct values one window task sorts at most (on average).
 VALUES_PER_BUCKET = 2_000_000
@@ -107,6 +112,7 @@ def cumulative_ranks(vc: DataFrame, groups: Sequence[str] = (),
 
     ``below`` is the number of rows of the group with a smaller value.
     """
+    vc = write_new_table(vc, "value_counts")
     bucketed = _bucketed(vc, values_per_bucket)
     offsets = _offsets(bucketed, groups).select(*groups, "bucket", "boff")
     ranked = _join_on(_within(bucketed, groups), offsets, [*groups, "bucket"])
@@ -137,6 +143,7 @@ def exact_quantiles_of_counts(vc: DataFrame, probs: Sequence[float] | Column,
     ``probs`` is a list of probabilities, or an array Column evaluated per group
     over the group's ``n`` (for depths that depend on the group's size).
     """
+    vc = write_new_table(vc, "value_counts")
     bucketed = _bucketed(vc, values_per_bucket)
     offsets = _offsets(bucketed, groups)
     sizes = offsets.groupBy(*groups).agg(F.sum("btotal").alias("n"))
