@@ -302,3 +302,23 @@ def test_stream_resume(spark):
     first = txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", file_glob="parcel_txns.parquet")
     second = txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", file_glob="parcel_txns.parquet")
     assert canon(first.collect()) == canon(second.collect())
+
+
+def test_report_stack_same_rows_concurrent_or_serial(spark):
+    from tablelab.plans import exploration
+
+    rows = [(1, "a", 1.5), (2, "a", None), (3, "b", 2.5), (4, None, 4.0), (4, None, 4.0), (5, "b", float("nan"))]
+    df = spark.createDataFrame(rows, "id long, grp string, x double")
+    tables = {
+        "counts": lambda: df.groupBy("grp").agg(F.count(F.lit(1)).alias("n")),
+        "means": lambda: df.groupBy("grp").agg(F.avg("x").alias("mean_x")),
+        "rows": lambda: df.select("id", "grp"),
+    }
+    def plain(rows):
+        return canon(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
+
+    serial = exploration.stack(tables, spark, concurrency=1).collect()
+    concurrent = exploration.stack(tables, spark, concurrency=3).collect()
+    assert plain(serial) == plain(concurrent)
+    assert {r["table"] for r in serial} == set(tables)
+    assert sum(1 for r in serial if r["table"] == "rows") == len(rows)
