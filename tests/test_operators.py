@@ -200,3 +200,16 @@ def test_rate_by_class_interval(spark):
     assert got["a"].overall_rate == pytest.approx(2 / 3)
     half = 1.96 * math.sqrt(0.5) / math.sqrt(2)
     assert got["a"].ci_low == pytest.approx(0.5 - half)
+
+
+def test_kmeans_does_not_depend_on_partitioning(spark):
+    from tablelab.operators.clustering import kmeans_fits
+
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.normal(c, 0.4, size=(60, 2)) for c in ((0, 0), (4, 1), (1, 5))])
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "x double, y double")
+    one = kmeans_fits(df.coalesce(1), ["x", "y"], [2, 3, 4])
+    many = kmeans_fits(df.repartition(7), ["x", "y"], [2, 3, 4])
+    for k in (2, 3, 4):
+        assert np.allclose(one[k].centres, many[k].centres, rtol=0, atol=1e-9)
+        assert one[k].sizes == many[k].sizes
