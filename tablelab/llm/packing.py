@@ -27,6 +27,8 @@ from tablelab.sources.storage import write_new_table
 END = 1
 #: Pieces that one task packs together. Each group leaves about one sequence partly filled.
 GROUP = 10_000
+#: Documents that are encoded at a time.
+ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             ids, starts = encode(batch.column("text"))
             rows = []
             for row, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):

@@ -126,7 +126,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     """
     groups = near_duplicates(docs, shingle, max_bits).filter("doc_id IS NOT NULL")
     groups = write_new_table(groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "near_duplicates")
-    kept = docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # The ids that go are too many to send everywhere in a large corpus, so they always meet the documents by a shuffle.
+    gone = groups.filter("doc_id != component_id").select("doc_id").hint("shuffle_hash")
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.filter("n > 1 AND doc_id = component_id").select("doc_id")
     if repeated.isEmpty():
         return kept

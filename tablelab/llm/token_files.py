@@ -26,7 +26,7 @@ from tablelab.sources.storage import new_table_path
 END = 2
 #: Token ids of a block, but a document is never split between blocks.
 BLOCK = 1_000_000
-ROWS = 500
+ROWS = 1_000
 
 
 def _binary(data: bytes, ends: np.ndarray) -> pa.Array:

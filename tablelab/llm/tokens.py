@@ -17,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by one Python worker, about 200 bytes each. The memory is emptied when full.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 600_000
 #: Letters up to this code point are one character each in any Unicode normal form the vocabulary uses.
 LATIN_END = 0x250
 #: Characters that are split and looked up at a time.
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 4_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -81,12 +81,12 @@ class TextEncoder:
         words = lists.values.slice(places[0], places[-1] - places[0]).dictionary_encode()
         codes = words.indices.to_numpy()
         found = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, begins = np.frombuffer(b"".join(found), "<u4"), np.cumsum(lengths) - lengths
+        lengths = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        flat, begins = np.frombuffer(b"".join(found), "<u4"), np.cumsum(lengths, dtype=np.int32) - lengths
         each = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(each)])
+        ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(each, dtype=np.int32)])
         take = np.repeat(begins[codes] - ends[:-1], each)
-        take += np.arange(len(take))
+        take += np.arange(len(take), dtype=np.int32)
         return flat[take], np.diff(ends[places - places[0]])
 
     def _look_up(self, words: np.ndarray) -> list[bytes]:
