@@ -111,11 +111,13 @@ def hash_split(df: DataFrame, sizes, seed: int, split_column: str = "split",
         start = end
 
     hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
-    label = None
-    for b, name in pure.items():
-        label = (F.when(F.col("_b") == F.lit(b), F.lit(name)) if label is None
-                 else label.when(F.col("_b") == F.lit(b), F.lit(name)))
-    labelled = hashed.withColumn(split_column, label if label is not None else F.lit(None).cast("string"))
+    # The buckets of one part lie side by side, so its first and last one tell them all.
+    label = F.lit(None).cast("string")
+    for name, _, _ in edges:
+        own = [b for b, part in pure.items() if part == name]
+        if own:
+            label = F.when(F.col("_b").between(min(own), max(own)), F.lit(name)).otherwise(label)
+    labelled = hashed.withColumn(split_column, label)
     whole = labelled.where(F.col(split_column).isNotNull()).select(*[col(c) for c in names], split_column)
     if not boundary:
         return whole
@@ -144,11 +146,6 @@ def hash_split(df: DataFrame, sizes, seed: int, split_column: str = "split",
     return whole.unionByName(expanded.select(*[col(c) for c in names], split_column))
 
 
-def split_parts(df: DataFrame, split_column: str = "split") -> dict[str, DataFrame]:
-    return {p: df.where(F.col(split_column) == F.lit(p)).drop(split_column)
-            for p in ("train", "validate", "test")}
-
-
 def part_sizes(df: DataFrame, split_column: str = "split") -> DataFrame:
     """Rows per part."""
     return df.groupBy(split_column).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -167,7 +164,7 @@ class AffineScaler:
 
     def transform(self, df: DataFrame, suffix: str | None = None) -> DataFrame:
         return df.withColumns({
-            (c + suffix if suffix else c): (col(c).cast("double") - F.lit(self.offset[c])) / F.lit(self.scale[c])
+            (c + suffix if suffix else c): (F.nanvl(col(c).cast("double"), F.lit(None).cast("double")) - F.lit(self.offset[c])) / F.lit(self.scale[c])
             for c in self.columns})
 
     def inverse(self, df: DataFrame, suffix: str | None = None) -> DataFrame:

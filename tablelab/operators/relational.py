@@ -89,20 +89,14 @@ def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Dat
     return left.join(right, list(key), "full")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most ``max_rows`` rows;
-    otherwise the table is left to a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
     """One row per key, so a lookup join can never multiply rows."""
     return lookup.where(col(key).isNotNull()).groupBy(col(key)).agg(F.min(col(value)).alias(value))
 
 
 def sized_broadcasts(tables: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """:func:`sized_broadcast` for several tables with one counting job."""
+    """Broadcast hints for the tables proven to hold at most ``max_rows`` rows, by one
+    counting job; the others are left to shuffled joins."""
     if not tables:
         return []
     tagged = [t.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, t in enumerate(tables)]
@@ -183,20 +177,17 @@ def row_hash(df: DataFrame, seed: int, columns: Sequence[str] | None = None) ->
     return F.xxhash64(F.lit(int(seed)), *[col(c) for c in names])
 
 
-def sample_n(df: DataFrame, n: int, seed: int = 0,
-             identity: Sequence[Column] = ()) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Exactly n rows (all if fewer) without replacement, reproducibly.
 
-    Every row is keyed by a seeded hash of its values and of ``identity``
-    (for a stored table, the record's file and position, so that repeated records
-    are separate candidates), and the n smallest keys win. Spark keeps an n-row
-    heap per task and merges the heaps, so nothing unbounded moves and the result
-    does not depend on partitioning.
+    Equal rows are counted and numbered, so each copy is a candidate of its own. Every
+    copy is keyed by a seeded hash of its values and number, and the n smallest keys
+    win. The result depends on the rows alone, not on files or partitions.
     """
-    key = F.xxhash64(F.lit(int(seed)), *[col(c) for c in df.columns], *identity)
-    return df.orderBy(key, *[col(c) for c in df.columns]).limit(n)
-
-
-def record_identity() -> list[Column]:
-    """File name and row position of each record of a file-backed table."""
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    names, chunk = df.columns, 100_000
+    counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counted.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_chunk"))
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk) - 1
+    copies = chunks.select(*[col(c) for c in names], F.explode(F.sequence(F.col("_chunk") * chunk, last)).alias("_copy"))
+    key = F.xxhash64(F.lit(int(seed)), *[col(c) for c in names], F.col("_copy"))
+    return copies.orderBy(key, *[col(c) for c in names]).limit(n).select(*[col(c) for c in names])

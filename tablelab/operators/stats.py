@@ -31,7 +31,7 @@ def contingency_cells(df: DataFrame, rows: str, cols: str) -> DataFrame:
              .withColumn("_ct", F.sum("observed").over(Window.partitionBy("_c")))
              .withColumn("_n", F.sum("observed").over(all_rows)))
     return cells.select(F.col("_r").alias(rows), F.col("_c").alias(cols), F.col("observed").cast("long"),
-                        (F.col("_rt") * F.col("_ct") / F.col("_n")).cast("double").alias("expected"),
+                        (F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")).alias("expected"),
                         F.col("_n").alias("_n"))
 
 
@@ -56,8 +56,10 @@ def chi2_test(df: DataFrame, rows: str, cols: str) -> DataFrame:
     return chi2_from_cells(contingency_cells(df, rows, cols), rows, cols)
 
 
-def mann_whitney(df: DataFrame, value: str, flag: str) -> DataFrame:
-    """Two-sided U test of ``value`` between flag 0 (x) and flag 1 (y).
+def mann_whitney(df: DataFrame, value: str, flag: str, alternative: str = "two-sided") -> DataFrame:
+    """U test of ``value`` between flag 0 (x) and flag 1 (y).
+
+    The alternative is ``two-sided``, or that x tends to be ``greater`` or ``less`` than y.
 
     Values are reduced to distinct values with per-group counts, ranked with
     distributed mid-ranks, and the rank sum, tie term and z follow from sums.
@@ -73,10 +75,11 @@ def mann_whitney(df: DataFrame, value: str, flag: str) -> DataFrame:
     n1, n2, n = F.col("n1").cast("double"), F.col("n2").cast("double"), (F.col("n1") + F.col("n2")).cast("double")
     u = F.col("rx") - n1 * (n1 + 1) / 2
     var = n1 * n2 / 12 * (n + 1 - F.try_divide(F.col("ties"), n * (n - 1)))
-    z = F.try_divide(F.greatest(u, n1 * n2 - u) - n1 * n2 / 2 - F.lit(0.5), F.sqrt(var))
+    sides = {"two-sided": F.greatest(u, n1 * n2 - u), "greater": u, "less": n1 * n2 - u}
+    z = F.try_divide(sides[alternative] - n1 * n2 / 2 - F.lit(0.5), F.sqrt(var))
     out = s.select(u.alias("u"), F.col("n1").cast("long").alias("n_x"), F.col("n2").cast("long").alias("n_y"),
                    z.alias("z"))
-    return out.withColumn("p_value", F.least(F.lit(1.0), F.lit(2.0) * normal_upper_tail(F.col("z"))))
+    return out.withColumn("p_value", F.least(F.lit(1.0), F.lit(2.0 if alternative == "two-sided" else 1.0) * normal_upper_tail(F.col("z"))))
 
 
 def _ranks_of(df: DataFrame, name: str) -> DataFrame:

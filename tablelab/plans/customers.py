@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablelab.functions.missing import col
 from tablelab.operators import cleaning, distributions, features, profile, segmentation, stats
 from tablelab.operators.features import AffineScaler, holdout_sizes, indicator, train_sizes
-from tablelab.operators.relational import record_identity, sample_n as sample_rows
+from tablelab.operators.relational import sample_n as sample_rows
+from tablelab.sources.storage import new_table_path, write_table
 from tablelab.sources.tables import read_table
 
 MEASURES = ["age", "annual_income", "spending_score"]
@@ -53,6 +54,23 @@ def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_features_target(shoppers(spark, data_dir))[0]
 
 
+def scaled_customers(df: DataFrame) -> tuple[DataFrame, AffineScaler]:
+    """The split shoppers min-max scaled by their train part, and the fitted scaler."""
+    rows = split_features_target(df)[0]
+    columns = ["age", "annual_income", "is_male", "spending_score"]
+    scaler = features.fit_minmax(rows.where(F.col("split") == "train"), columns)
+    return scaler.transform(rows, suffix="_scaled"), scaler
+
+
+def scale_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled shoppers of all parts; the fitted minimum and range of each column are written beside them."""
+    rows, scaler = scaled_customers(shoppers(spark, data_dir))
+    folder = new_table_path(spark, "scale_customers")
+    fitted = scaler.to_frame(spark).select("column_name", F.col("offset").alias("minimum"), F.col("scale").alias("range"))
+    write_table(fitted, f"{folder}/scaler")
+    return write_table(rows, f"{folder}/rows")
+
+
 def segment_shoppers(df: DataFrame, k: int = 3, seed: int = 0) -> segmentation.Segmentation:
     return segmentation.segment(df, SEGMENT_FEATURES, k=k, standardise=True, seed=seed)
 
@@ -112,7 +130,7 @@ def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """15 raw shopper records; repeated records are separate candidates."""
-    return sample_rows(shoppers(spark, data_dir), 15, seed=0, identity=record_identity())
+    return sample_rows(shoppers(spark, data_dir), 15, seed=0)
 
 
 def keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,12 @@ def bivariate(train: DataFrame, cls: str, target: str, flags: Sequence[str],
     out: dict[str, Builder] = {}
     for f in flags:
         out[f"crosstab:{f}"] = lambda f=f: profile.crosstab(train, f, cls)
+        out[f"chi2_cells:{f}"] = lambda f=f: stats.contingency_cells(train, f, cls).drop("_n")
         out[f"chi2:{f}"] = lambda f=f: stats.chi2_test(train, f, cls)
         out[f"mann_whitney:{f}"] = lambda f=f: stats.mann_whitney(train, target, f)
         out[f"rate:{f}"] = lambda f=f: distributions.rate_by_class(train, col(f), col(cls), cls)
     keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns]))
+    out["means"] = lambda: profile.group_means(train, cls, [*quant_vars, target])
     for q in quant_vars:
         out[f"summary_by:{q}"] = lambda q=q: profile.describe_by(train, q, cls)
         out[f"spearman:{q}"] = lambda q=q: stats.spearman(train, target, q)
@@ -70,11 +72,12 @@ def bivariate(train: DataFrame, cls: str, target: str, flags: Sequence[str],
 
 def multivariate(train: DataFrame, cls: str, flag: str, quant_vars: Sequence[str]) -> dict[str, Builder]:
     keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns])).withColumn(
-        "_class_flag", F.concat_ws("|", col(cls).cast("string"), col(flag).cast("string")))
+        "class_flag", F.concat_ws("|", col(cls).cast("string"), col(flag).cast("string")))
     out: dict[str, Builder] = {}
     for q in quant_vars:
-        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, "_class_flag", "_row")
+        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, "class_flag", "_row")
     out["density"] = lambda: distributions.density_by_group(train, list(quant_vars), cls)
+    out["density_by_flag"] = lambda: distributions.density_by_group(keyed, list(quant_vars), "class_flag")
     out["pairs"] = lambda: distributions.pair_grid(train, list(quant_vars), cls, bins=10)
     out["letter_values_long"] = lambda: distributions.letter_values_long(train, list(quant_vars), cls)
     return out
@@ -130,7 +133,7 @@ def bivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(multivariate(property_train(spark, data_dir), CLASS, "many_baths", QUANT_VARS[:4]), spark)
+    return stack(multivariate(property_train(spark, data_dir), CLASS, "many_baths", QUANT_VARS), spark)
 
 
 def explore_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +142,6 @@ def explore_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     tables: dict[str, Builder] = {}
     for prefix, part in (("univariate", univariate(train, CAT_VARS, [*QUANT_VARS, TARGET])),
                          ("bivariate", bivariate(train, CLASS, TARGET, list(FLAGS), QUANT_VARS)),
-                         ("multivariate", multivariate(train, CLASS, "many_baths", QUANT_VARS[:4]))):
+                         ("multivariate", multivariate(train, CLASS, "many_baths", QUANT_VARS))):
         tables.update({f"{prefix}/{k}": v for k, v in part.items()})
     return stack(tables, spark)

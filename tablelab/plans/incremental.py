@@ -7,14 +7,16 @@ inserts a row, an existing key keeps the later date. ``max`` is commutative and
 idempotent, so batch sizes, late rows and replays cannot change the final
 table, which equals the full acquisition.
 
-The table is versioned: batch b writes version b as a new folder, and Spark's
-``_SUCCESS`` marker commits it. A restarted run finds the newest committed
-version and continues with the next batch, so no batch is lost or applied
-twice; an uncommitted folder is ignored. Nothing is deleted.
+The table is versioned: every delivery writes a new version, named by its number
+and the delivery's id, and Spark's ``_SUCCESS`` marker commits it. A delivery
+whose id has a committed version is passed over, so none is lost or applied
+twice, whether it comes in the same call or a later one; an uncommitted folder
+is ignored. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,29 +50,38 @@ def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return best.select(*KEY, "_r.*").select(*[col(c) for c in ACQUIRED_COLUMNS])
 
 
-def _version_no(path: str) -> int:
-    return int(path.rstrip("/").rsplit("/v", 1)[-1])
+def _version(path: str) -> tuple[int, str]:
+    """A version's number and the id of the delivery that made it."""
+    number, delivery = path.rstrip("/").rsplit("/v", 1)[-1].split("-", 1)
+    return int(number), delivery
 
 
-def apply_batches(spark: SparkSession, location: str, side: DataFrame, batches: list[DataFrame]) -> DataFrame:
-    """Merge ``batches`` in order into the table at ``location``, resuming after the
-    newest committed version; returns the current table."""
+def apply_batches(spark: SparkSession, location: str, side: DataFrame, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge deliveries, given by their ids, into the table at ``location`` and return the
+    current table. Ids may hold letters, digits, ``_``, ``.`` and ``=``."""
     done = complete_versions(spark, location)
-    last = _version_no(done[-1]) if done else -1
+    number = _version(done[-1])[0] if done else -1
+    applied = {_version(path)[1] for path in done}
     stored = spark.read.parquet(done[-1]) if done else None
-    for b in range(last + 1, len(batches)):
-        merged = merge(stored, batch_rows(batches[b], side))
-        target = f"{location.rstrip('/')}/v{b:09d}"
+    for delivery, batch in batches.items():
+        if not re.fullmatch(r"[\w.=]+", delivery):
+            raise ValueError(f"not a delivery id: {delivery!r}")
+        if delivery in applied:
+            continue
+        number += 1
+        merged = merge(stored, batch_rows(batch, side))
+        target = f"{location.rstrip('/')}/v{number:09d}-{delivery}"
         merged.write.mode("errorifexists").parquet(target)
         stored = spark.read.schema(merged.schema).parquet(target)
+        applied.add(delivery)
     if stored is None:
         raise ValueError("no batch to apply")
     return stored
 
 
 def refresh_properties(spark: SparkSession, parcels: DataFrame, lookups: Mapping[str, DataFrame],
-                       location: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge transaction ``batches`` into the property table kept at ``location``."""
+                       location: str, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge the deliveries ``batches`` into the property table kept at ``location``."""
     return apply_batches(spark, location, parcel_side(parcels, lookups), batches)
 
 

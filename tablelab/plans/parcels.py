@@ -21,6 +21,13 @@ def parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "parcels")
 
 
+def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel record beside its parcel's latest transaction; rows without a partner stay."""
+    records = parcels(spark, data_dir)
+    latest = relational.latest_txn_per_parcel(read_table(spark, data_dir, "parcel_txns"))
+    return relational.attach_columns(records, latest, ["parcelid"]).select(*records.columns, "transactiondate", "n_txns", "logerror")
+
+
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_info(parcels(spark, data_dir))
 

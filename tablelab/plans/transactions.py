@@ -58,17 +58,16 @@ def split_valid(records: DataFrame, parcels: DataFrame) -> tuple[DataFrame, Data
 
 
 def validate_txns_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Validate in one pass: a single write partitioned by outcome holds both the
-    valid records and the quarantine, which are then read back separately."""
+    """The valid records and the quarantine, read back from one table partitioned by
+    outcome. Either may be empty."""
     valid, quarantine = split_valid(txns(spark, data_dir), read_table(spark, data_dir, "parcels"))
     both = valid.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit("valid")) \
         .unionByName(quarantine.withColumn("outcome", F.lit("quarantine")))
     path = new_table_path(spark, "validated_txns")
     both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    schema = both.drop("outcome").schema
-    good = spark.read.schema(schema).parquet(f"{path}/outcome=valid").drop("reason")
-    bad = spark.read.schema(schema).parquet(f"{path}/outcome=quarantine")
-    return good, bad
+    written = spark.read.schema(both.schema).parquet(path)
+    return (written.where("outcome = 'valid'").drop("outcome", "reason"),
+            written.where("outcome = 'quarantine'").drop("outcome"))
 
 
 def validate_txns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def complete_versions(spark: SparkSession, location: str) -> list[str]:
     """Version folders under ``location`` holding a completion marker, oldest first."""
     fs, root, jvm = _fs(spark, location)

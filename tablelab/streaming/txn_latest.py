@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import nan_to_null
-from tablelab.sources.cache import complete_versions
+from tablelab.sources.cache import complete_versions, is_folder
 from tablelab.sources.schemas import SCHEMAS
 from tablelab.sources.storage import new_table_path
+from tablelab.sources.tables import table_path
 
 
 def latest_groups_stream(deliveries: DataFrame) -> DataFrame:
@@ -71,5 +72,8 @@ def run_txn_stream(spark: SparkSession, source: str, checkpoint: str, out_dir: s
 def txn_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction table and return the final per-group result."""
     root = new_table_path(spark, "txn_stream_latest")
+    table = table_path(data_dir, "parcel_txns")
+    if is_folder(spark, table):  # its part files are the deliveries
+        return run_txn_stream(spark, table, f"{root}/checkpoint", f"{root}/result", file_glob="*.parquet")
     return run_txn_stream(spark, data_dir, f"{root}/checkpoint", f"{root}/result",
                           file_glob="parcel_txns.parquet")

@@ -284,15 +284,16 @@ def test_incremental_any_batches_and_resume(spark):
     p, t, lk = properties.read_sources(spark, folder)
     side = incremental.parcel_side(p, lk)
     want = canon(properties.build_properties(p, t, lk).collect())
-    batches = t.randomSplit([1.0] * 5, seed=7)
+    batches = {f"d{i}": part for i, part in enumerate(t.randomSplit([1.0] * 5, seed=7))}
     location = new_table_path(spark, "incremental_test")
-    incremental.apply_batches(spark, location, side, batches[:2])  # stopped after two batches
+    incremental.apply_batches(spark, location, side, {"d0": batches["d0"]})
+    incremental.apply_batches(spark, location, side, {"d1": batches["d1"]})  # a later call with another delivery
     resumed = incremental.apply_batches(spark, location, side, batches)
     assert canon(resumed.collect()) == want
     again = incremental.apply_batches(spark, location, side, batches)  # nothing left to apply
     assert canon(again.collect()) == want
     other = incremental.apply_batches(spark, new_table_path(spark, "incremental_test"), side,
-                                      t.randomSplit([1.0, 1.0], seed=3))
+                                      dict(zip("ab", t.randomSplit([1.0, 1.0], seed=3))))
     assert canon(other.collect()) == want
 
 
