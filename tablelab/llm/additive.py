@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.llm.batches import labelled, map_texts
-from tablelab.llm.textstats import text_stats
+from tablelab.llm.textstats import FEATURES, text_stats
 
 #: Labelled documents that one fit takes at most.
 FIT_ROWS = 20_000
@@ -132,7 +132,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, limit: int
                       lambda texts: [pa.array(list(text_stats(texts)[1]), pa.list_(pa.float64()))], keep=("doc_id", "label"))
     rows = stats.toArrow().sort_by("doc_id")
     flat = rows.column("features").combine_chunks().values.to_numpy()
-    return flat.reshape(len(rows), -1), rows.column("label").to_numpy().astype(float)
+    return flat.reshape(len(rows), len(FEATURES)), rows.column("label").to_numpy().astype(float)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, fit_rows: int = FIT_ROWS) -> DataFrame:

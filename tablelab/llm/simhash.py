@@ -14,6 +14,7 @@ lies within k bits of both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -53,6 +54,11 @@ def _flip(values: Column, bits: int) -> Column:
     return values
 
 
+def _with_bit(value: Column) -> Callable[[Column], Column]:
+    """``value`` with one more bit set."""
+    return lambda bit: value.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+
 def _segments(print_: Column, max_bits: int) -> list[tuple[Column, Column]]:
     """For each segment: its value, and the values to look up.
 
@@ -66,8 +72,7 @@ def _segments(print_: Column, max_bits: int) -> list[tuple[Column, Column]]:
         value = F.shiftrightunsigned(F.shiftleft(print_, 64 - high), 64 - high + low)
         looked = F.array(value)
         if max_bits and k <= max_bits % count:
-            set_bit = lambda i, v=value: v.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), i))
-            looked = F.array_union(looked, F.transform(F.sequence(F.lit(0), F.lit(high - low - 1)), set_bit))
+            looked = F.array_union(looked, F.transform(F.sequence(F.lit(0), F.lit(high - low - 1)), _with_bit(value)))
         made.append((value, looked))
     return made
 
