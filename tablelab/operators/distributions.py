@@ -49,19 +49,20 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     ranges = fit_ranges(df, columns)
     clean = nan_to_null(df.select(*[col(c).cast("double").alias(c) for c in columns]))
     usable = [c for c in columns if ranges[c] is not None]
-    counts = clean.agg(*[F.count_if(bin_of(col(c), *ranges[c], bins) == F.lit(b)).alias(f"n{i}_{b}")
-                         for i, c in enumerate(usable) for b in range(bins)])
-    rows = []
-    for i, c in enumerate(usable):
+    if not usable:
+        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, n bigint")
+    counts = (clean.select(*[bin_of(col(c), *ranges[c], bins).alias(c) for c in usable])
+              .unpivot([], usable, "column_name", "bin").where(F.col("bin").isNotNull())
+              .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
+    edges = []
+    for c in usable:
         lo, hi = ranges[c]
         w = (hi - lo) / bins
-        for b in range(bins):
-            rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bin"),
-                                 F.lit(lo + b * w).alias("lower"), F.lit(lo + (b + 1) * w).alias("upper"),
-                                 F.col(f"n{i}_{b}").cast("long").alias("n")))
-    if not rows:
-        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, n bigint")
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        edges += [F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bin"), F.lit(lo + b * w).alias("lower"),
+                           F.lit(lo + (b + 1) * w).alias("upper")) for b in range(bins)]
+    table = df.sparkSession.range(1).select(F.explode(F.array(*edges)).alias("r")).select("r.*")
+    return table.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

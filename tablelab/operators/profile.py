@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelab.functions.missing import col, is_float_type, missing, nan_to_null, present, quote
+from tablelab.functions.missing import col, missing, nan_to_null, present
 from tablelab.functions.rounding import round_even
 from tablelab.functions.text import value_text
 from tablelab.operators.ranking import _join_on, exact_quantiles
@@ -239,25 +239,22 @@ def distinct_count_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 def crosstab(df: DataFrame, rows: str, cols: str, margins: bool = True, total_label: str = "All") -> DataFrame:
     """Two-way counts of present pairs with zero cells filled, plus margins.
 
-    Cells come from a pivot (the distinct column values are bounded by the pivot
-    limit), so zero cells appear without joining the two marginals; margins are
-    added from the small cell table.
+    Every row class is paired with every column class, as the result asks for, and
+    the counted pairs are joined to that; no class passes through the driver.
     """
-    base = df.where(present(df, rows) & present(df, cols)).select(
-        col(rows).cast("string").alias("row_value"), col(cols).cast("string").alias("col_value"))
-    col_values = [r[0] for r in base.select("col_value").distinct().orderBy("col_value").collect()]
-    wide = base.groupBy("row_value").pivot("col_value", col_values).count().fillna(0)
-    cells = wide.unpivot(["row_value"], [F.col(quote(v)) for v in col_values],
-                         "col_value", "n") if col_values else wide.select(
-        "row_value", F.lit(None).cast("string").alias("col_value"), F.lit(0).cast("long").alias("n"))
-    cells = cells.select("row_value", "col_value", F.col("n").cast("long"))
+    counts = (df.where(present(df, rows) & present(df, cols))
+              .groupBy(col(rows).cast("string").alias("row_value"), col(cols).cast("string").alias("col_value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    pairs = counts.select("row_value").distinct().crossJoin(counts.select("col_value").distinct())
+    cells = pairs.join(counts, ["row_value", "col_value"], "left").select(
+        "row_value", "col_value", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     if not margins:
         return cells
-    margin = cells.rollup("row_value", "col_value").agg(F.sum("n").alias("n"), F.grouping_id().alias("g"))
+    margin = counts.rollup("row_value", "col_value").agg(F.sum("n").alias("n"), F.grouping_id().alias("g"))
     by_row = margin.where(F.col("g") == 1).select("row_value", F.lit(total_label).alias("col_value"), "n")
     grand = margin.where(F.col("g") == 3).select(F.lit(total_label).alias("row_value"),
                                                F.lit(total_label).alias("col_value"), "n")
-    by_col = cells.groupBy("col_value").agg(F.sum("n").alias("n")).select(
+    by_col = counts.groupBy("col_value").agg(F.sum("n").alias("n")).select(
         F.lit(total_label).alias("row_value"), "col_value", "n")
     return cells.unionByName(by_row).unionByName(by_col).unionByName(grand).select(
         "row_value", "col_value", F.col("n").cast("long"))

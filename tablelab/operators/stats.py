@@ -6,7 +6,7 @@ only one row per test reaches the driver; p-values are evaluated on that row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, nan_to_null, present
@@ -17,34 +17,28 @@ from tablelab.operators.ranking import _join_on, cumulative_ranks, value_counts_
 def contingency_cells(df: DataFrame, rows: str, cols: str) -> DataFrame:
     """Observed and expected count of every (row, col) pair of present values.
 
-    Zero cells come from a pivot over the (bounded) column classes; totals are
-    windows over the small cell table. E = row total x column total / n.
+    Every row class is paired with every column class, so cells without rows are
+    there too. E = row total x column total / n.
     """
-    base = df.where(col(rows).isNotNull() & col(cols).isNotNull()).select(col(rows).alias("_r"), col(cols).alias("_c"))
-    classes = [r[0] for r in base.select("_c").distinct().orderBy("_c").collect()]
-    wide = base.groupBy("_r").pivot("_c", classes).count().fillna(0)
-    cells = wide.unpivot(["_r"], [F.col(f"`{c}`") for c in map(str, classes)], "_cname", "observed")
-    cells = cells.withColumn("_c", F.element_at(F.create_map(
-        *[x for c in classes for x in (F.lit(str(c)), F.lit(c))]), F.col("_cname")))
-    all_rows = Window.partitionBy(F.lit(0))  # over the small cell table only
-    cells = (cells.withColumn("_rt", F.sum("observed").over(Window.partitionBy("_r")))
-             .withColumn("_ct", F.sum("observed").over(Window.partitionBy("_c")))
-             .withColumn("_n", F.sum("observed").over(all_rows)))
-    return cells.select(F.col("_r").alias(rows), F.col("_c").alias(cols), F.col("observed").cast("long"),
-                        (F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")).alias("expected"),
-                        F.col("_n").alias("_n"))
+    counts = (df.where(col(rows).isNotNull() & col(cols).isNotNull())
+              .groupBy(col(rows).alias("_r"), col(cols).alias("_c")).agg(F.count(F.lit(1)).alias("observed")))
+    row_totals = counts.groupBy("_r").agg(F.sum("observed").alias("_rt"))
+    column_totals = counts.groupBy("_c").agg(F.sum("observed").alias("_ct"))
+    pairs = row_totals.crossJoin(column_totals).crossJoin(counts.agg(F.sum("observed").alias("_n")))
+    return pairs.join(counts, ["_r", "_c"], "left").select(
+        F.col("_r").alias(rows), F.col("_c").alias(cols), F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+        (F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")).alias("expected"), "_n")
 
 
 def chi2_from_cells(cells: DataFrame, rows: str, cols: str) -> DataFrame:
     """chi2 with Yates' correction at one degree of freedom, p-value, dof, n."""
+    diff = F.abs(F.col("observed") - F.col("expected"))
+    total = lambda less: F.sum(F.pow(diff - less, 2) / F.col("expected"))
     stats = cells.agg(F.count_distinct(col(rows)).alias("_nr"), F.count_distinct(col(cols)).alias("_nc"),
-                      F.first("_n").alias("n"),
-                      F.collect_list(F.struct("observed", "expected")).alias("_cells"))
+                      F.first("_n").alias("n"), total(F.lit(0.0)).alias("_plain"),
+                      total(F.least(F.lit(0.5), diff)).alias("_corrected"))
     dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
-    diff = lambda c: F.abs(c["observed"] - c["expected"])
-    corr = lambda c: F.when(dof == 1, F.least(F.lit(0.5), diff(c))).otherwise(F.lit(0.0))
-    chi2 = F.aggregate("_cells", F.lit(0.0),
-                       lambda acc, c: acc + F.pow(diff(c) - corr(c), 2) / c["expected"])
+    chi2 = F.when(dof == 1, F.col("_corrected")).otherwise(F.col("_plain"))
     out = stats.select(dof.cast("int").alias("dof"), F.col("n").cast("long").alias("n"), chi2.alias("_chi2"))
     return out.select(
         F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("_chi2")).alias("chi2"),

@@ -75,6 +75,17 @@ def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new_table(build_properties(*read_sources(spark, data_dir)), "acquire_properties")
 
 
+def residential(properties: DataFrame) -> DataFrame:
+    """Single-unit homes: the land-use allow-list and the room, unit and area rules.
+
+    They only concern the parcel, so on a lazy :func:`build_properties` they run
+    before its joins."""
+    df = filter_in(nan_to_null(properties), "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
+    return df.where((col("bedroomcnt") > 0) & (col("bathroomcnt") > 0)
+                    & ((col("unitcnt") <= 1) | col("unitcnt").isNull())
+                    & (col("calculatedfinishedsquarefeet") > 350))
+
+
 def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
             area_cap: bool = False) -> DataFrame:
     """Clean the denormalised table into complete single-unit residential rows.
@@ -84,11 +95,7 @@ def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_requi
     early action); county label; drops; fills; value cap (and the optional area
     cap); complete rows only.
     """
-    df = filter_in(nan_to_null(properties), "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
-    df = df.where((col("bedroomcnt") > 0) & (col("bathroomcnt") > 0)
-                  & ((col("unitcnt") <= 1) | col("unitcnt").isNull())
-                  & (col("calculatedfinishedsquarefeet") > 350))
-    df = handle_missing(df, prop_required_column, prop_required_row)
+    df = handle_missing(residential(properties), prop_required_column, prop_required_row)
     needed = ["fips", *CLEANING_DROPS, *CLEANING_FILLS, *VALUE_CAP] + (list(AREA_CAP) if area_cap else [])
     lost = [c for c in dict.fromkeys(needed) if c not in df.columns]
     if lost:
@@ -103,8 +110,12 @@ def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_requi
 
 
 def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acquire and clean the property table; the cleaned table is written."""
-    return write_new_table(wrangle(acquire_properties(spark, data_dir)), "wrangle_properties")
+    """Acquire and clean the property table; the cleaned table is written.
+
+    Only the joined rows of single-unit homes are written in between, for the
+    sparsity step reads them twice."""
+    homes = write_new_table(residential(build_properties(*read_sources(spark, data_dir))), "single_unit_homes")
+    return write_new_table(wrangle(homes), "wrangle_properties")
 
 
 def jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:
