@@ -21,7 +21,7 @@ WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of all sources together, and copies of a document at most.
 SHARE, MOST = 1.5, 2
 #: Documents that one task rounds together.
-LEAF = 20_000
+LEAF = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
