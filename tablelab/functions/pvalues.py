@@ -6,6 +6,8 @@ library that ships with Spark. These are applied only to aggregated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ _SPECIAL = "org.apache.commons.math3.special"
 
 
 def _call(cls: str, method: str, *args: Column) -> Column:
-    return F.reflect(F.lit(f"{_SPECIAL}.{cls}"), F.lit(method), *[a.cast("double") for a in args]).cast(
-        "double"
-    )
+    """The method's value; null where an argument is null, which the method itself cannot take."""
+    value = F.reflect(F.lit(f"{_SPECIAL}.{cls}"), F.lit(method), *[a.cast("double") for a in args]).cast("double")
+    return F.when(reduce(Column.__and__, (a.isNotNull() for a in args)), value)
 
 
 def normal_upper_tail(z: Column) -> Column:

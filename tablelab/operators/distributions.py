@@ -136,52 +136,57 @@ def letter_values_long(df: DataFrame, measures: Sequence[str], by: str) -> DataF
     return letter_values(longf, "value", ["measurement", by])
 
 
-def density_by_group(df: DataFrame, measures: Sequence[str], by: str, points: int = 100,
+def _names(by: str | Sequence[str]) -> list[str]:
+    return [by] if isinstance(by, str) else list(by)
+
+
+def density_by_group(df: DataFrame, measures: Sequence[str], by: str | Sequence[str], points: int = 100,
                      reach: float = 2.0) -> DataFrame:
-    """Gaussian kernel density on a grid per measure and class.
+    """Gaussian kernel density on a grid per measure and class; ``by`` names one or more class columns.
 
     Bandwidth s n^(-1/5) (sample std); the grid spans ``reach`` bandwidths beyond
     the data. Values are first reduced to distinct values with counts, so the
-    grid multiplies distinct values, not rows.
+    grid multiplies distinct values, not rows. Classes with fewer than two values,
+    or equal ones only, have no curve.
     """
     from tablelab.operators.profile import long_values
 
-    longf = long_values(df.where(col(by).isNotNull()), measures, keep=[by]).withColumnRenamed(
+    groups = ["measurement", *_names(by)]
+    longf = long_values(df.dropna(subset=_names(by)), measures, keep=_names(by)).withColumnRenamed(
         "column_name", "measurement").where(F.col("value").isNotNull())
-    params = (longf.groupBy("measurement", by)
+    params = (longf.groupBy(*groups)
               .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
                    F.min("value").alias("lo"), F.max("value").alias("hi"))
-              .where((F.col("n") >= 2) & (F.col("s") > 0))
+              .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    vc = longf.groupBy("measurement", by, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # params: one row per measure and class, so the join side is bounded by construction
-    joined = vc.join(F.broadcast(params), ["measurement", by], "inner")
+    vc = longf.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    joined = vc.join(params, groups, "inner")
     start = F.col("lo") - F.lit(reach) * F.col("h")
     step = (F.col("hi") - F.col("lo") + F.lit(2 * reach) * F.col("h")) / F.lit(points - 1)
-    grid = joined.select("measurement", by, "value", "cnt", "n", "h",
+    grid = joined.select(*groups, "value", "cnt", "n", "h",
                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                          start.alias("_start"), step.alias("_step"))
     x = F.col("_start") + F.col("point") * F.col("_step")
     zz = (x - F.col("value")) / F.col("h")
     kern = F.col("cnt") * F.exp(F.lit(-0.5) * zz * zz) / F.lit((2 * 3.141592653589793) ** 0.5)
-    dens = grid.groupBy("measurement", by, "point").agg(
+    dens = grid.groupBy(*groups, "point").agg(
         F.sum(kern).alias("_k"), F.first("n").alias("n"), F.first("h").alias("h"),
         F.first(x).alias("x"))
-    return dens.select("measurement", by, F.col("point").cast("int"), "x",
+    return dens.select(*groups, F.col("point").cast("int"), "x",
                        (F.col("_k") / (F.col("n") * F.col("h"))).alias("density"),
-                       F.col("h").alias("bandwidth"))
+                       F.col("h").alias("bandwidth"), "n")
 
 
-def swarm_points(df: DataFrame, value: str, by: str, key: str, per_group: int = 200,
+def swarm_points(df: DataFrame, value: str, by: str | Sequence[str], key: str, per_group: int = 200,
                  seed: int = 0) -> DataFrame:
-    """Up to ``per_group`` rows per class, chosen by a seeded hash of the key.
+    """Up to ``per_group`` rows per class, chosen by a seeded hash of the key; ``by`` names one or more class columns.
 
     ``row_number() <= k`` over the class lets Spark take a k-row group limit in
     every task before the shuffle, so no class is ever sorted whole.
     """
-    base = nan_to_null(df.select(col(key), col(by), col(value))).where(
-        col(by).isNotNull() & col(value).isNotNull())
-    w = Window.partitionBy(col(by)).orderBy(F.xxhash64(F.lit(seed), col(key)), col(key))
+    groups = _names(by)
+    base = nan_to_null(df.select(col(key), *map(col, groups), col(value))).dropna(subset=[*groups, value])
+    w = Window.partitionBy(*map(col, groups)).orderBy(F.xxhash64(F.lit(seed), col(key)), col(key))
     return base.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group).drop("_rn")
 
 
@@ -197,11 +202,13 @@ def scatter_grid(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> Data
                         bin_of(col(y), *ranges[y], bins).alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def pair_grid(df: DataFrame, measures: Sequence[str], by: str, bins: int = 10) -> DataFrame:
-    """:func:`scatter_grid` for every ordered pair (x before y), in one scan."""
+def pair_grid(df: DataFrame, measures: Sequence[str], by: str, bins: int = 10, against: str | None = None) -> DataFrame:
+    """:func:`scatter_grid` for every ordered pair (x before y), or for each measure with ``against``, in one scan."""
+    chosen = [(m, against) for m in measures] if against else list(combinations(measures, 2))
+    measures = [*measures, against] if against else measures
     ranges = fit_ranges(df, measures)
     clean = nan_to_null(df.select(col(by), *[col(m).cast("double").alias(m) for m in measures]))
-    pairs = [(a, b) for a, b in combinations(measures, 2) if ranges[a] and ranges[b]]
+    pairs = [(a, b) for a, b in chosen if ranges[a] and ranges[b]]
     structs = F.array(*[F.struct(F.lit(a).alias("x_measure"), F.lit(b).alias("y_measure"),
                                  F.when(col(a).isNotNull() & col(b).isNotNull(),
                                         F.struct(bin_of(col(a), *ranges[a], bins).alias("x"),

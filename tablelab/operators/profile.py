@@ -133,26 +133,24 @@ def _moments(value: Column) -> list[Column]:
             F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max")]
 
 
+def summaries(longf: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of ``value`` in every group."""
+    moments = longf.groupBy(*groups).agg(*_moments(F.col("value")))
+    quart = _quartile_columns(exact_quantiles(longf, "value", _QUARTILES, groups), groups)
+    return _join_on(moments, quart, groups, how="left").select(
+        *groups, F.col("count").cast("long"), "mean", "std", F.col("min").cast("double"),
+        "q25", "q50", "q75", F.col("max").cast("double"))
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of numeric columns,
-    over present values; one row per column."""
-    names = list(columns) if columns is not None else numeric_columns(df)
-    longf = long_values(df, names)
-    moments = longf.groupBy("column_name").agg(*_moments(F.col("value")))
-    quart = _quartile_columns(exact_quantiles(longf, "value", _QUARTILES, ["column_name"]), ["column_name"])
-    out = _join_on(moments, quart, ["column_name"], how="left")
-    return out.select("column_name", F.col("count").cast("long"), "mean", "std", F.col("min").cast("double"),
-                      "q25", "q50", "q75", F.col("max").cast("double"))
+    """The :func:`summaries` of numeric columns over present values; one row per column."""
+    return summaries(long_values(df, list(columns) if columns is not None else numeric_columns(df)), ["column_name"])
 
 
 def describe_by(df: DataFrame, measure: str, by: str) -> DataFrame:
-    """The :func:`describe` statistics of one measure within each present class."""
-    base = nan_to_null(df.select(col(by), col(measure).cast("double").alias("value"))).where(col(by).isNotNull())
-    moments = base.groupBy(col(by)).agg(*_moments(F.col("value")))
-    quart = _quartile_columns(exact_quantiles(base, "value", _QUARTILES, [by]), [by])
-    out = _join_on(moments, quart, [by], how="left")
-    return out.select(col(by), F.col("count").cast("long"), "mean", "std", F.col("min").cast("double"),
-                      "q25", "q50", "q75", F.col("max").cast("double"))
+    """The :func:`summaries` of one measure within each present class."""
+    base = nan_to_null(df.select(col(by), col(measure).cast("double").alias("value")))
+    return summaries(base.where(col(by).isNotNull()), [by])
 
 
 def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:

@@ -41,14 +41,6 @@ from tablelab.sources.storage import write_new_table
 VALUES_PER_BUCKET = 2_000_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
              extra: Column | None = None) -> DataFrame:
     """Equi-join on ``keys`` (null-safe) keeping one copy of each key."""

@@ -6,12 +6,15 @@ only one row per test reaches the driver; p-values are evaluated on that row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.functions.missing import col, nan_to_null, present
+from tablelab.functions.missing import col, nan_to_null
 from tablelab.functions.pvalues import chi2_upper_tail, normal_upper_tail, student_t_two_sided
-from tablelab.operators.ranking import _join_on, cumulative_ranks, value_counts_by_group
+from tablelab.operators.ranking import _join_on, cumulative_ranks
+from tablelab.sources.storage import write_new_table
 
 
 def contingency_cells(df: DataFrame, rows: str, cols: str) -> DataFrame:
@@ -50,58 +53,75 @@ def chi2_test(df: DataFrame, rows: str, cols: str) -> DataFrame:
     return chi2_from_cells(contingency_cells(df, rows, cols), rows, cols)
 
 
-def mann_whitney(df: DataFrame, value: str, flag: str, alternative: str = "two-sided") -> DataFrame:
-    """U test of ``value`` between flag 0 (x) and flag 1 (y).
+def u_tests(df: DataFrame, value: str, flag: str, groups: Sequence[str] = ()) -> DataFrame:
+    """U test of ``value`` between flag 0 (x) and flag 1 (y) in every group, all in one pass.
 
-    The alternative is ``two-sided``, or that x tends to be ``greater`` or ``less`` than y.
+    Returns the groups with u, n_x, n_y, z and the p-values of all three alternatives:
+    p_value (the two differ), p_greater (x tends to be larger) and p_less (smaller).
+    z and the p-values are null where a side is empty or all values are equal.
 
-    Values are reduced to distinct values with per-group counts, ranked with
-    distributed mid-ranks, and the rank sum, tie term and z follow from sums.
+    Values are reduced to distinct values with counts, ranked with distributed
+    mid-ranks, and the rank sum, tie term and z follow from sums.
     """
-    base = nan_to_null(df.select(col(value).cast("double").alias("value"), col(flag).alias("_f")))
+    base = nan_to_null(df.select(*map(col, groups), col(value).cast("double").alias("value"), col(flag).alias("_f")))
     base = base.where(F.col("value").isNotNull() & F.col("_f").isin(0, 1))
-    vc = base.groupBy("value").agg(F.count(F.lit(1)).alias("cnt"),
-                                   F.count_if(F.col("_f") == 0).alias("nx"))
-    ranked = cumulative_ranks(vc)
-    s = ranked.agg(F.sum(F.col("nx") * F.col("midrank")).alias("rx"), F.sum("nx").alias("n1"),
-                   (F.sum("cnt") - F.sum("nx")).alias("n2"),
-                   F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("ties"))
+    counts = base.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("_f") == 0).alias("nx"))
+    s = cumulative_ranks(counts, groups).groupBy(*groups).agg(
+        F.sum(F.col("nx") * F.col("midrank")).alias("rx"), F.sum("nx").alias("n1"), (F.sum("cnt") - F.sum("nx")).alias("n2"),
+        F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("ties"), F.count(F.lit(1)).alias("values"))
     n1, n2, n = F.col("n1").cast("double"), F.col("n2").cast("double"), (F.col("n1") + F.col("n2")).cast("double")
-    u = F.col("rx") - n1 * (n1 + 1) / 2
+    u, mean = F.col("rx") - n1 * (n1 + 1) / 2, n1 * n2 / 2
     var = n1 * n2 / 12 * (n + 1 - F.try_divide(F.col("ties"), n * (n - 1)))
-    sides = {"two-sided": F.greatest(u, n1 * n2 - u), "greater": u, "less": n1 * n2 - u}
-    z = F.try_divide(sides[alternative] - n1 * n2 / 2 - F.lit(0.5), F.sqrt(var))
-    out = s.select(u.alias("u"), F.col("n1").cast("long").alias("n_x"), F.col("n2").cast("long").alias("n_y"),
-                   z.alias("z"))
-    return out.withColumn("p_value", F.least(F.lit(1.0), F.lit(2.0 if alternative == "two-sided" else 1.0) * normal_upper_tail(F.col("z"))))
+    sigma = F.when((F.col("values") > 1) & (n1 > 0) & (n2 > 0), F.sqrt(var))
+    tail = lambda side: normal_upper_tail((side - mean - F.lit(0.5)) / sigma)
+    larger = F.greatest(u, n1 * n2 - u)
+    return s.select(*groups, u.alias("u"), F.col("n1").cast("long").alias("n_x"), F.col("n2").cast("long").alias("n_y"),
+                    ((larger - mean - F.lit(0.5)) / sigma).alias("z"),
+                    F.when(sigma.isNotNull(), F.least(F.lit(1.0), F.lit(2.0) * tail(larger))).alias("p_value"),
+                    tail(u).alias("p_greater"), tail(n1 * n2 - u).alias("p_less"))
 
 
-def _ranks_of(df: DataFrame, name: str) -> DataFrame:
-    return cumulative_ranks(value_counts_by_group(df, name)).select(
-        F.col("value").alias(name), F.col("midrank").alias(f"_r_{name}"))
+def mann_whitney(df: DataFrame, value: str, flag: str, alternative: str = "two-sided") -> DataFrame:
+    """U test of ``value`` between flag 0 (x) and flag 1 (y), as one row; z is that of the two-sided test.
+
+    The alternative is ``two-sided``, or that x tends to be ``greater`` or ``less`` than y.
+    """
+    p_value = {"two-sided": "p_value", "greater": "p_greater", "less": "p_less"}[alternative]
+    return u_tests(df, value, flag).select("u", "n_x", "n_y", "z", F.col(p_value).alias("p_value"))
 
 
-def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Rank correlation (Pearson on mid-ranks) with its two-sided t p-value.
+def spearman(df: DataFrame, x: str, y: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Rank correlation (Pearson on mid-ranks) with its two-sided t p-value, in every group.
 
-    Rows missing either value are left out. Each column is ranked on its own
-    distinct values, the ranks are joined back by value (a shuffle join the
-    optimizer can broadcast or split when skewed) and correlated with stable
-    population moments.
+    Rows missing either value are left out; rho and p_value are null where a column
+    is constant or fewer than three rows are used. Equal pairs are counted first,
+    and the ranks of y are added up for each x before x is ranked, so a frequent
+    value is a few rows in the joins, not all of its rows.
     """
-    base = nan_to_null(df.select(col(x).cast("double").alias(x), col(y).cast("double").alias(y)))
-    base = base.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    rx, ry = _ranks_of(base, x), _ranks_of(base, y)
-    paired = base.join(rx, on=x, how="inner").join(ry, on=y, how="inner")
-    m = paired.agg(F.count(F.lit(1)).alias("n"), F.covar_pop(f"_r_{x}", f"_r_{y}").alias("cov"),
-                   F.var_pop(f"_r_{x}").alias("vx"), F.var_pop(f"_r_{y}").alias("vy"))
+    base = nan_to_null(df.select(*map(col, groups), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y")))
+    pairs = (base.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+             .groupBy(*groups, "_x", "_y").agg(F.count(F.lit(1)).alias("_n")))
+    pairs = write_new_table(pairs, "value_pairs")
+
+    def ranks(name: str) -> DataFrame:
+        counts = pairs.groupBy(*groups, F.col(name).alias("value")).agg(F.sum("_n").alias("cnt"))
+        ranked = cumulative_ranks(counts, groups)
+        # Ranks around their mean (n + 1) / 2 keep the sums of products small.
+        sizes = counts.groupBy(*groups).agg(F.sum("cnt").alias("_all"))
+        return _join_on(ranked, sizes, groups).select(
+            *groups, F.col("value").alias(name), "cnt", "_all", (F.col("midrank") - (F.col("_all") + 1) / 2).alias("_rank"))
+
+    of_y = ranks("_y")
+    by_x = (_join_on(pairs, of_y.select(*groups, "_y", "_rank"), [*groups, "_y"])
+            .groupBy(*groups, "_x").agg(F.sum(F.col("_n") * F.col("_rank")).alias("_ranks_y")))
+    square = F.sum(F.col("cnt") * F.col("_rank") * F.col("_rank"))
+    left = _join_on(ranks("_x"), by_x, [*groups, "_x"]).groupBy(*groups).agg(
+        F.max("_all").alias("n"), square.alias("vx"), F.sum(F.col("_rank") * F.col("_ranks_y")).alias("cov"))
+    m = _join_on(left, of_y.groupBy(*groups).agg(square.alias("vy")), groups)
     valid = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    rho = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))))
-    out = m.select(rho.alias("rho"), F.col("n").cast("long").alias("n"))
+    rho = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))))
+    out = m.select(*groups, rho.alias("rho"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     dof = (F.col("n") - 2).cast("double")
     t = F.col("rho") * F.sqrt(F.try_divide(dof, F.lit(1.0) - F.col("rho") * F.col("rho")))
-    p = (F.when(F.col("rho").isNull(), F.lit(None).cast("double"))
-         .when(F.abs(F.col("rho")) >= 1.0, F.lit(0.0))
-         .otherwise(student_t_two_sided(t, dof)))
-    return out.select("rho", p.alias("p_value"), "n")
+    p = F.when(F.abs(F.col("rho")) >= 1.0, F.lit(0.0)).otherwise(student_t_two_sided(t, dof))
+    return out.select(*groups, "rho", p.alias("p_value"), "n")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col
 from tablelab.operators import cleaning, distributions, features, profile, segmentation, stats
+from tablelab.operators.clustering import kmeans_fit
 from tablelab.operators.features import AffineScaler, holdout_sizes, indicator, train_sizes
 from tablelab.operators.relational import sample_n as sample_rows
 from tablelab.sources.storage import new_table_path, write_table
@@ -81,6 +82,21 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                            "cluster", "cluster_label")
 
 
+def compare_scaling(df: DataFrame, k: int = 3) -> DataFrame:
+    """Rows and raw means of every pair of a cluster found on raw values and one found on standardised values."""
+    scaled = segment_shoppers(df, k)
+    raw = kmeans_fit(scaled.rows, SEGMENT_FEATURES, k)
+    found = (scaled.rows.select(raw.assign().alias("raw_cluster"), F.col("cluster").alias("scaled_cluster"), *SEGMENT_FEATURES)
+             .groupBy("raw_cluster", "scaled_cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in SEGMENT_FEATURES]))
+    pairs = df.sparkSession.createDataFrame([(i, j) for i in range(k) for j in range(k)], "raw_cluster int, scaled_cluster int")
+    return pairs.join(found, ["raw_cluster", "scaled_cluster"], "left").fillna(0, ["n"])
+
+
+def scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far standardising age and income changes which shoppers are grouped together."""
+    return compare_scaling(shoppers(spark, data_dir))
+
+
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segment_shoppers(shoppers(spark, data_dir))
     return seg.profile().select("cluster", "n", "age_scaled", "annual_income_scaled", "age", "annual_income")

@@ -26,14 +26,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the session's checkpoint folder the one DataFrame.checkpoint uses."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's table called ``name``."""
     return f"{shared_root(spark)}/tablelab/{name}/{uuid.uuid4().hex}"
