@@ -125,12 +125,15 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     part, count = id_ranges(docs, parts)
     placed = docs.withColumn("part", part)
     heads = sorted((row.part, row.doc_id) for row in placed.groupBy("part").agg(F.max("doc_id").alias("doc_id")).collect())
+    head, above = [None] * count, [None] * count
+    for (number, doc_id), (next_part, _) in zip(heads, [*heads[1:], *heads[:1]]):
+        head[number], above[number] = doc_id, next_part
+    # One look-up by range, so the expression stays flat however many ranges there are.
+    of_part = lambda values, kind: F.get(F.array(*(F.lit(v).cast(kind) for v in values)), F.col("part"))
     plain = F.struct("part", F.lit(False).alias("edge"))
-    to = F.array(plain)
-    for (number, head), (above, _) in zip(heads, [*heads[1:], *heads[:1]]):
-        # A range's first document also ends the range above it.
-        extra = F.struct(F.lit(above).alias("part"), F.lit(True).alias("edge"))
-        to = F.when((F.col("part") == number) & F.col("doc_id").eqNullSafe(F.lit(head)), F.array(plain, extra)).otherwise(to)
+    # A range's first document also ends the range above it.
+    extra = F.struct(of_part(above, "int").alias("part"), F.lit(True).alias("edge"))
+    to = F.when(F.col("doc_id").eqNullSafe(of_part(head, docs.schema["doc_id"].dataType)), F.array(plain, extra)).otherwise(F.array(plain))
     return (placed.select(F.explode(to).alias("to"), "doc_id", "text").select("to.part", "to.edge", "doc_id", "text")
             .repartitionById(count, F.col("part")).sortWithinPartitions("part", "edge", F.desc_nulls_last("doc_id"), "text"))
 
