@@ -1,17 +1,23 @@
 """Find licence notices: passages compared with templates by their word pairs.
 
-Texts are folded to lower-case words. A passage matches a template if the Dice
-coefficient of their word pairs is high enough. That bounds how long the passage
-may be, so most templates are never compared; and it takes at least one of a few
-pairs of every template, so most documents are never cut into passages.
+Texts are folded to lower-case words. A passage, which may begin and end inside
+a line, matches a template if the Dice coefficient of their word pairs is high
+enough and it has the phrases that tell the licence from others. The coefficient
+bounds how long a passage may be; and a passage has a known phrase, or one of a
+few pairs, of its template, so most templates are never compared. Where several
+templates match the same words, the one that explains most of them counts.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import math
+import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -21,11 +27,11 @@ from tablelab.llm.batches import map_texts
 
 LEAST = 0.8
 
-#: Licence names and the notices they are known by.
+#: Licence names and the notices they are known by. A passage must have the phrases in braces, whatever else differs.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
+    ("MIT", "This project is licensed under the terms of the {MIT license}."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -73,56 +79,99 @@ class Match:
     line: int
 
 
+class Template:
+    """A notice made ready for one least Dice coefficient."""
+
+    def __init__(self, name: str, text: str, least: float):
+        self.name, self.least = name, least
+        self.known = Counter(pairs(fold(text).split()))
+        self.size = self.known.total()
+        self.phrases = [f" {' '.join(fold(p).split())} " for p in re.findall(r"\{(.*?)\}", text, re.DOTALL)]
+        #: Fewest pairs that a passage shares, and most that it has.
+        self.fewest = max(1, math.ceil(least / (2 - least) * self.size - 1e-9))
+        self.longest = math.floor((2 - least) / least * self.size + 1e-9)
+
+    def signs(self) -> list[str]:
+        """Phrases of which every passage that matches has at least one."""
+        if self.phrases:
+            return [max(self.phrases, key=len)]
+        # It has at least the fewest pairs, so it has one of the others' longest.
+        return [f" {a} {b} " for a, b in sorted(self.known, key=lambda p: (-len(p[0]) - len(p[1]), p))[:self.size - self.fewest + 1]]
+
+    def best_from(self, k: int, hits: list[int], words: list[str], limit: int) -> tuple[int, float, int] | None:
+        """The best passage from the shared pair ``hits[k]`` on that ends before pair ``limit``: shared pairs less others, Dice coefficient, last pair."""
+        start, shared, found, best = hits[k], 0, Counter(), None
+        if k + self.fewest > len(hits) or hits[k + self.fewest - 1] - start >= self.longest:
+            return None
+        for end in hits[k:k + self.longest]:
+            length = end - start + 1
+            if length > self.longest or end >= limit:
+                break
+            pair = words[end], words[end + 1]
+            found[pair] += 1
+            shared += found[pair] <= self.known[pair]
+            rank = 2 * shared - length, 2 * shared / (length + self.size), end
+            if rank[1] >= self.least and (best is None or rank[:2] > best[:2]):
+                passage = f" {' '.join(words[start:end + 2])} " if self.phrases else ""
+                if all(p in passage for p in self.phrases):
+                    best = rank
+        return best
+
+
 class Scanner:
     """Templates made ready for one least Dice coefficient."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST):
-        self.least = least
-        self.templates = [(name, Counter(pairs(fold(text).replace("\n", " ").split()))) for name, text in templates]
+        self.templates = [Template(name, text, least) for name, text in templates]
         self.signs = ahocorasick.Automaton()
         signs: dict[str, set[int]] = {}
-        for number, (_, known) in enumerate(self.templates):
-            # A passage that matches has at least this many of the template's pairs, so it has one of the others' longest.
-            shared = math.ceil(least / (2 - least) * known.total() - 1e-9)
-            for a, b in sorted(known, key=lambda p: (-len(p[0]) - len(p[1]), p))[:known.total() - shared + 1]:
-                signs.setdefault(f" {a} {b} ", set()).add(number)
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for number, template in enumerate(self.templates):
+            for sign in template.signs():
+                signs.setdefault(sign, set()).add(number)
+            for pair in template.known:
+                self.holders.setdefault(pair, []).append(number)
         for sign, numbers in signs.items():
             self.signs.add_word(sign, numbers)
         self.signs.make_automaton()
 
     def scan(self, text: str | None) -> list[Match]:
-        """The best passage for every licence named in the text, best first."""
+        """The best passage for every licence named in the text, best first. No word pair counts for two passages."""
         folded = fold(text or "")
-        plain = f" {' '.join(folded.split())} "
-        maybe = set().union(*(numbers for _, numbers in self.signs.iter(plain)))
+        words = folded.split()
+        maybe = set().union(*(numbers for _, numbers in self.signs.iter(f" {' '.join(words)} ")))
         if not maybe:
             return []
-        lines = [line.split() for line in folded.split("\n")]
-        words = [w for line in lines for w in line]
-        starts, all_pairs = [0], pairs(words)
-        for line in lines:
-            starts.append(starts[-1] + len(line))
-        best: dict[str, Match] = {}
-        for number in maybe:
-            name, known = self.templates[number]
-            size = known.total()
-            shortest, longest = self.least / (2 - self.least) * size, (2 - self.least) / self.least * size
-            # The best passage begins and ends with lines that share a pair with the template.
-            hits = [i for i, line in enumerate(lines) if line and any(p in known for p in all_pairs[max(0, starts[i] - 1):starts[i + 1]])]
-            for k, i in enumerate(hits):
-                found, at, shared = Counter(), starts[i], 0
-                for j in hits[k:]:
-                    length = starts[j + 1] - starts[i] - 1
-                    if length > longest + 1e-9:
-                        break
-                    for pair in all_pairs[at:starts[j + 1] - 1]:
-                        found[pair] += 1
-                        shared += found[pair] <= known[pair]
-                    at = max(at, starts[j + 1] - 1)
-                    dice = 2 * shared / (length + size) if length + size else 0.0
-                    if length >= shortest - 1e-9 and dice >= self.least and (name not in best or dice > best[name].dice):
-                        best[name] = Match(name, dice, i + 1)
-        return sorted(best.values(), key=lambda m: (-m.dice, m.licence))
+        hits: dict[int, list[int]] = {number: [] for number in maybe}
+        for at, pair in enumerate(pairs(words)):
+            for number in self.holders.get(pair, ()):
+                if number in maybe:
+                    hits[number].append(at)
+        queue: list[tuple] = []
+
+        def add(number: int, k: int, limit: int) -> None:
+            template = self.templates[number]
+            if found := template.best_from(k, hits[number], words, limit):
+                gain, dice, end = found
+                heapq.heappush(queue, (-gain, -dice, template.name, hits[number][k], end, number, k))
+
+        for number, places in hits.items():
+            for k in range(len(places)):
+                add(number, k, len(words))
+        starts, ends, best = [], [], {}  # passages taken, in order, and the first words of the best ones
+        while queue:
+            _, dice, name, start, end, number, k = heapq.heappop(queue)
+            after = bisect_right(starts, start)
+            if after and ends[after - 1] >= start:
+                continue
+            if after < len(starts) and starts[after] <= end:
+                add(number, k, starts[after])
+                continue
+            starts.insert(after, start)
+            ends.insert(after, end)
+            best[name] = min(best.get(name, (dice, start)), (dice, start))
+        lines = list(accumulate(len(line.split()) for line in folded.split("\n")))
+        return [Match(name, -dice, bisect_right(lines, start) + 1) for name, (dice, start) in sorted(best.items(), key=lambda m: (m[1][0], m[0]))]
 
 
 @functools.lru_cache(maxsize=4)
@@ -134,8 +183,8 @@ def licence_scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPL
     """The licences that every document names.
 
     Returns doc_id; licence, dice and line of the best match, null without one;
-    and licences, all that were found, best first. A passage is a run of whole
-    lines. Null and empty texts name none. Equal matches go by name.
+    and licences, all that were found, best first. A passage may begin and
+    end inside a line, or go over several; line is where it begins. Null and empty texts name none. Equal matches go by name.
     """
     def scan(texts: pa.Array) -> list[pa.Array]:
         found = [scanner(templates, least).scan(t) for t in texts.to_pylist()]
