@@ -27,38 +27,66 @@ from tablelab.llm.batches import map_texts
 
 LEAST = 0.8
 
+
+def _short(name: str, *titles: str) -> list[tuple[str, str]]:
+    """Notices of one sentence."""
+    return [(name, f"{begin} {title}.") for title in titles for begin in ("Licensed under", "Released under", "Licensed under the terms of")]
+
+
+def _gnu(name: str, title: str, versions: tuple[str, ...]) -> list[tuple[str, str]]:
+    """Notices of a GNU licence: without a version, and for each version short, with later ones allowed, and alone."""
+    free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {title} License}}"
+    made = _short(name, f"the {{GNU {title} License}}")
+    for version in versions:
+        full = version if "." in version else f"{version}.0"
+        made += _short(f"{name}-{full}", f"the {{GNU {title} License}}, {{version {version}}}", f"the {{GNU {title} License}} {{v{version}}}")
+        made += [(f"{name}-{full}", f"{free} as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any later version."),
+                 (f"{name}-{full}", f"{free} {{version {version}}} as published by the Free Software Foundation.")]
+    return made
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    made = []
+    for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        made += _short(f"CC-{short}", f"a Creative {{Commons {long} License}}")
+        for version, region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+            title = long if version == "4.0" else long.replace("NoDerivatives", "NoDerivs")
+            made += _short(f"CC-{short}-{version}", f"{{CC {short} {version}}}", f"a Creative {{Commons {title} {version}}} {region} License")
+    return made
+
+
 #: Licence names and the notices they are known by. A passage must have the phrases in braces, whatever else differs.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the {MIT license}."),
+    *_short("MIT", "the {MIT License}"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software."""),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    *_short("Apache-2.0", "the {Apache} License, Version {2.0}", "the {Apache} License {2.0}", "the {Apache} {2.0} License"),
+    ("Apache-2.0", """Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
-    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""),
-    ("BSD", "Released under the BSD License."),
+    *_gnu("GPL", "General Public", ("1", "2", "3")),
+    *_gnu("LGPL", "Lesser General Public", ("2", "2.1", "3")),
+    *_gnu("LGPL", "Library General Public", ("2",)),
+    *_gnu("AGPL", "Affero General Public", ("3",)),
+    *_short("BSD", "the {BSD} License"),
     ("BSD", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
         following conditions are met"""),
+    *_short("ISC", "the {ISC License}"),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
-    ("all-rights-reserved", "All rights reserved."),
+    *_short("MPL-2.0", "the {Mozilla Public License}, version {2.0}", "the {Mozilla Public License} {2.0}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."),
+    *_short("Unlicense", "the {Unlicense}"),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+        commercial or non-commercial, and by any means."""),
+    *_creative_commons(),
+    *_short("CC0-1.0", "{CC0 1.0}"),
+    ("CC0-1.0", "This work is dedicated to the public domain under {CC0 1.0}."),
+    ("all-rights-reserved", "{All rights reserved}."),
 )
 
 MARKS = {ord(c): " " for c in "\t\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”’„…–—"}

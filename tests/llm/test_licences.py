@@ -1,4 +1,4 @@
-"""Licence notices inside lines and in texts of one line."""
+"""Licence notices inside lines, in texts of one line, and of licences with similar wording."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pytest
 
 from tablelab.llm.licences import Scanner
 
+FREE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; "
+        "either version {} of the License, or (at your option) any later version.")
 PROSE = "The river rose again in the night, and by morning the lower road was under water. " * 20
 
 
@@ -19,6 +21,18 @@ def scanner() -> Scanner:
     ("Copyright 2024 Acme Corp. All rights reserved.", {"all-rights-reserved"}),
     ("This library is released under the MIT License, see LICENSE.", {"MIT"}),
     ("Parts are licensed under the Apache License, Version 2.0, others are released under the MIT License.", {"Apache-2.0", "MIT"}),
+    (FREE.format("program", "General Public", "2"), {"GPL-2.0"}),
+    (FREE.format("program", "General Public", "3"), {"GPL-3.0"}),
+    (FREE.format("program", "Affero General Public", "3"), {"AGPL-3.0"}),
+    (FREE.format("library", "Lesser General Public", "2.1"), {"LGPL-2.1"}),
+    (FREE.format("program", "General Public", "2") + " " + FREE.format("program", "General Public", "2"), {"GPL-2.0"}),
+    (FREE.format("program", "General Public", "2") + " " + FREE.format("library", "Lesser General Public", "3"), {"GPL-2.0", "LGPL-3.0"}),
+    ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+    ("This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this "
+     "software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.", {"Unlicense"}),
+    ("Licensed under CC BY-ND 4.0.", {"CC-BY-ND-4.0"}),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", {"CC-BY-NC-SA-4.0"}),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", {"CC-BY-3.0"}),
     ("This project is licensed under the terms of the Harbour Board license.", set()),
     ("All members keep their rights, and seats stay reserved.", set()),
 ])
