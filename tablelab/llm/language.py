@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.batches import bounded_sample, keep_texts, map_texts, text_slices
+from tablelab.llm.batches import keep_texts, map_texts, text_slices
 
 UNKNOWN = "und"
 #: Documents with a known language that one fit takes at most.
@@ -122,9 +122,23 @@ def _mixtures(logs: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return shares
 
 
+def _sample(known: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows at most, the same on every run: all rows of rare languages, and equally many of each of the others."""
+    sizes = sorted((r["count"], r["lang"]) for r in known.groupBy("lang").count().collect())
+    left = limit
+    for k, (n, _) in enumerate(sizes):
+        most = left / (len(sizes) - k)
+        if n > most:
+            steps = 1 << 52  # fine enough for a language of any size
+            shares = F.create_map(*(F.lit(x) for size, lang in sizes[k:] for x in (lang, int(most / size * steps))))
+            return known.filter(F.pmod(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(steps)) < F.coalesce(shares[F.col("lang")], F.lit(steps)))
+        left -= n
+    return known
+
+
 def fit(docs: DataFrame, limit: int = FIT_ROWS) -> LanguageModel:
-    """Count sequences by ``lang`` over a bounded sample of the documents that have one."""
-    known = bounded_sample(docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang", "text"), limit)
+    """Count sequences by ``lang`` over a bounded sample of the documents that have one, with every language in it."""
+    known = _sample(docs.filter(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string").alias("lang"), "text"), limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -137,7 +151,7 @@ def fit(docs: DataFrame, limit: int = FIT_ROWS) -> LanguageModel:
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], names=["lang", "bucket", "n"])
 
-    table = (known.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(count, "lang string, bucket long, n long")
+    table = (known.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(table.column("lang").to_pylist()))
     counts = np.full((BUCKETS, len(names)), 0.5)

@@ -92,3 +92,12 @@ def test_crowded_fingerprints_are_linked_like_any_others(spark, monkeypatch):
                         plain[a] = plain[b] = min(plain[a], plain[b], key=signed)
         want = sorted((signed(n), signed(r)) for n, r in plain.items() if n != r)
         assert groups == [want, want], bits
+
+
+def test_rare_languages_are_learnt_from_a_large_table(spark):
+    # Made-up texts.
+    rows = [(i, "the road to the harbour", "en") for i in range(3_000)] + [(i, "der Weg zum Hafen", "de") for i in range(3_000, 5_000)] + [(9_000, "tie satamaan", "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit(docs, 100).names == ["de", "en", "fi"]
+    sizes = {r["lang"]: r["count"] for r in language._sample(docs, 100).groupBy("lang").count().collect()}
+    assert sizes["fi"] == 1 and 25 <= sizes["en"] <= 80 and 25 <= sizes["de"] <= 80
