@@ -14,7 +14,7 @@ lies within k bits of both.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelab.llm.batches import map_texts
 from tablelab.llm.components import components
@@ -106,6 +107,20 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return single.union(several).union(_links_by_point(crowded, max_bits)).distinct()
 
 
+def _prints(texts: pa.Array, shingle: int) -> np.ndarray:
+    return np.array([simhash(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64)
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """doc_id and print of every document, with the root print of its group and the smallest doc_id there."""
+    hashes = write_new_table(map_texts(docs, "print long", lambda texts: [_prints(texts, shingle)]), "simhashes")
+    prints = write_new_table(hashes.groupBy("print").agg(F.min("doc_id").alias("least")), "simhash_prints")
+    roots = components(links(prints.select("print"), max_bits).select(F.col("print").alias("a"), F.col("other").alias("b")))
+    rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("print", "root", "component_id")
+    return hashes.join(groups, "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The fingerprint of every document and its group of near-duplicates.
 
@@ -114,28 +129,34 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     null ones too, have fingerprint 0 and are linked like any other. Rows with
     equal ids or texts fall into one group; a group without any id has a null one.
     """
-    hashes = map_texts(docs, "print long", lambda texts: [np.array([simhash(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64)])
-    hashes = write_new_table(hashes, "simhashes")
-    prints = write_new_table(hashes.groupBy("print").agg(F.min("doc_id").alias("least")), "simhash_prints")
-    roots = components(links(prints.select("print"), max_bits).select(F.col("print").alias("a"), F.col("other").alias("b")))
-    rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("print", "component_id")
-    return (hashes.join(groups, "print")
-            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped(docs, shingle, max_bits).select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _rows_with_print(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each doc_id and print in ``wanted``."""
+    out = T.StructType([*docs.schema.fields, T.StructField("_print", T.LongType())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_prints(batch.column("text"), shingle))], names=out.names)
+
+    return docs.mapInArrow(add, out).join(wanted.withColumnRenamed("print", "_print"), ["doc_id", "_print"], "left_semi").dropDuplicates(["doc_id", "_print"]).select(docs.columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
 
-    Of rows with equal ids one stays. Rows without an id cannot be told apart and all stay.
+    Different texts that share an id are judged each on its own; of several with
+    the smallest id in one group, one stays. Rows without an id cannot be told
+    apart and all stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits).filter("doc_id IS NOT NULL")
-    groups = write_new_table(groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "near_duplicates")
+    rows = write_new_table(_grouped(docs, shingle, max_bits).filter("doc_id IS NOT NULL"), "near_duplicates")
+    ids = write_new_table(rows.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "near_duplicate_ids")
     # The ids that go are too many to send everywhere in a large corpus, so they always meet the documents by a shuffle.
-    gone = groups.filter("doc_id != component_id").select("doc_id").hint("shuffle_hash")
+    gone = ids.filter("n > 1 OR doc_id != component_id").select("doc_id").hint("shuffle_hash")
     kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.filter("n > 1 AND doc_id = component_id").select("doc_id")
+    repeated = ids.filter("n > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+    first = rows.filter("doc_id = component_id").join(repeated, "doc_id", "left_semi").groupBy("doc_id", "root").agg(F.min("print").alias("print")).select("doc_id", "print")
+    return kept.unionByName(_rows_with_print(docs.join(repeated, "doc_id", "left_semi").select(docs.columns), first, shingle))

@@ -94,6 +94,14 @@ def test_crowded_fingerprints_are_linked_like_any_others(spark, monkeypatch):
         assert groups == [want, want], bits
 
 
+def test_different_texts_with_one_id_are_judged_separately(spark):
+    # Made-up texts.
+    river, market, school = "the river rose in the night over the lower road", "fresh bread and plums were sold at noon", "nine pupils drew maps of the old harbour"
+    docs = spark.createDataFrame([(1, river), (5, river), (5, market), (5, market), (5, school), (6, school), (7, None)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, river), (5, market), (5, school), (7, "")]
+
+
 def test_rare_languages_are_learnt_from_a_large_table(spark):
     # Made-up texts.
     rows = [(i, "the road to the harbour", "en") for i in range(3_000)] + [(i, "der Weg zum Hafen", "de") for i in range(3_000, 5_000)] + [(9_000, "tie satamaan", "fi")]
