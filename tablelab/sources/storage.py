@@ -31,11 +31,11 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tablelab/{name}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the table read back."""
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, *folders: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder, in subfolders by the columns ``folders``, and return the table read back."""
+    df.write.mode("errorifexists").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_new_table(df: DataFrame, name: str) -> DataFrame:
-    return write_table(df, new_table_path(df.sparkSession, name))
+def write_new_table(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    return write_table(df, new_table_path(df.sparkSession, name), *folders)
