@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelab.llm import additive, fingerprints, language, licences, packing, quality_trees, simhash, source_mix, token_files, toxicity
+from tablelab.llm import additive, centroids, divergence, fingerprints, language, licences, packing, quality_trees, sharding, simhash, source_mix, token_files, toxicity
 from tablelab.llm.batches import remainder
 from tablelab.llm.ranges import number_of_parts
 from tablelab.llm.tokens import tokenizer_file
@@ -72,3 +72,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names."""
     return licences.licence_scan(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of ``embeddings``, with its distance and the clusters' inertia."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents into shards of near equal bytes, and return each one's place and checksum there."""
+    return sharding.shard_digests(sharding.shard_documents(read_table(spark, data_dir, "documents")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of every source are from those of the other sources of its language, and which words stand out."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
