@@ -98,13 +98,12 @@ class Fences:
 
 
 def iqr_table(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """``(column_name, q1, q3, iqr, lower_fence, upper_fence)`` over present values."""
-    q = exact_quantiles(long_values(df, columns), "value", [0.25, 0.75], ["column_name"])
-    wide = q.groupBy("column_name").agg(
-        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
+    """``(column_name, q1, median, q3, iqr, lower_fence, upper_fence)`` over present values."""
+    q = exact_quantiles(long_values(df, columns), "value", [0.25, 0.5, 0.75], ["column_name"])
+    wide = q.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("q") == p, F.col("value"))).alias(name) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
     iqr = F.col("q3") - F.col("q1")
-    return wide.select("column_name", "q1", "q3", iqr.alias("iqr"),
+    return wide.select("column_name", "q1", "median", "q3", iqr.alias("iqr"),
                        (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
                        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"))
 

@@ -8,6 +8,7 @@ in a single scan with map-side combined aggregates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, nan_to_null, present
 from tablelab.operators.cleaning import iqr_table
-from tablelab.operators.ranking import exact_quantiles_of_counts, value_counts_by_group
+from tablelab.operators.ranking import exact_quantiles
+from tablelab.sources.storage import write_new_table
 
 
 def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float] | None]:
@@ -73,7 +75,6 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
     """Quartiles, whisker ends (last values inside the closed fences) and outlier
     counts per column."""
     fences = {r["column_name"]: r for r in iqr_table(df, columns, k).collect()}
-    q2 = {r["column_name"]: r["value"] for r in _medians(df, columns)}
     clean = nan_to_null(df.select(*[col(c).cast("double").alias(c) for c in columns]))
     aggs = []
     for i, c in enumerate(columns):
@@ -90,7 +91,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
         structs.append(F.struct(
             F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
             F.lit(f["q1"] if f else None).cast("double").alias("q1"),
-            F.lit(q2.get(c)).cast("double").alias("median"),
+            F.lit(f["median"] if f else None).cast("double").alias("median"),
             F.lit(f["q3"] if f else None).cast("double").alias("q3"),
             F.lit(f["iqr"] if f else None).cast("double").alias("iqr"),
             F.col(f"wl{i}").alias("whisker_low"), F.col(f"wh{i}").alias("whisker_high"),
@@ -98,13 +99,6 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
     return row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def _medians(df: DataFrame, columns: Sequence[str]):
-    from tablelab.operators.profile import long_values
-    from tablelab.operators.ranking import exact_quantiles
-
-    return exact_quantiles(long_values(df, columns), "value", [0.5], ["column_name"]).collect()
-
-
 def _letter_probs(n: Column) -> Column:
     """Median, then 2^-(i+1) and 1 - 2^-(i+1) for i = 1..K, K = max(1, floor(log2 n) - 3)."""
     depth = F.greatest(F.lit(1), F.length(F.bin(n)) - F.lit(1) - F.lit(3))
@@ -116,8 +110,7 @@ def _letter_probs(n: Column) -> Column:
 def letter_values(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """``(groups..., level, lower, upper, n)``: level 0 is the median; level i the
     quantiles 2^-(i+1) and 1 - 2^-(i+1), linearly interpolated."""
-    vc = value_counts_by_group(df, value, groups)
-    q = exact_quantiles_of_counts(vc, _letter_probs(F.col("n")), groups)
+    q = exact_quantiles(df, value, _letter_probs(F.col("n")), groups)
     tail = F.least(F.col("q"), F.lit(1.0) - F.col("q"))
     level = F.when(F.col("q") == 0.5, F.lit(0)).otherwise(F.round(-F.log2(tail)).cast("int") - 1)
     q = q.withColumn("level", level)
@@ -145,36 +138,30 @@ def density_by_group(df: DataFrame, measures: Sequence[str], by: str | Sequence[
     """Gaussian kernel density on a grid per measure and class; ``by`` names one or more class columns.
 
     Bandwidth s n^(-1/5) (sample std); the grid spans ``reach`` bandwidths beyond
-    the data. Values are first reduced to distinct values with counts, so the
-    grid multiplies distinct values, not rows. Classes with fewer than two values,
-    or equal ones only, have no curve.
+    the data. Every task adds up a whole curve for each class as it reads the rows,
+    and only these partial curves move. Classes with fewer than two values, or equal
+    ones only, have no curve.
     """
     from tablelab.operators.profile import long_values
 
     groups = ["measurement", *_names(by)]
     longf = long_values(df.dropna(subset=_names(by)), measures, keep=_names(by)).withColumnRenamed(
         "column_name", "measurement").where(F.col("value").isNotNull())
-    params = (longf.groupBy(*groups)
-              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
-                   F.min("value").alias("lo"), F.max("value").alias("hi"))
-              .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
-              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    vc = longf.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    joined = vc.join(params, groups, "inner")
-    start = F.col("lo") - F.lit(reach) * F.col("h")
-    step = (F.col("hi") - F.col("lo") + F.lit(2 * reach) * F.col("h")) / F.lit(points - 1)
-    grid = joined.select(*groups, "value", "cnt", "n", "h",
-                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-                         start.alias("_start"), step.alias("_step"))
-    x = F.col("_start") + F.col("point") * F.col("_step")
-    zz = (x - F.col("value")) / F.col("h")
-    kern = F.col("cnt") * F.exp(F.lit(-0.5) * zz * zz) / F.lit((2 * 3.141592653589793) ** 0.5)
-    dens = grid.groupBy(*groups, "point").agg(
-        F.sum(kern).alias("_k"), F.first("n").alias("n"), F.first("h").alias("h"),
-        F.first(x).alias("x"))
-    return dens.select(*groups, F.col("point").cast("int"), "x",
-                       (F.col("_k") / (F.col("n") * F.col("h"))).alias("density"),
-                       F.col("h").alias("bandwidth"), "n")
+    params = write_new_table(longf.groupBy(*groups)
+                             .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("h"),
+                                  F.min("value").alias("lo"), F.max("value").alias("hi"))
+                             .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
+                             .withColumn("h", F.col("h") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+                             .withColumn("start", F.col("lo") - F.lit(reach) * F.col("h"))
+                             .withColumn("step", (F.col("hi") - F.col("lo") + F.lit(2 * reach) * F.col("h")) / F.lit(points - 1)), "density_grids")
+    away = lambda i: (F.col("start") + F.lit(i) * F.col("step") - F.col("value")) / F.col("h")
+    curve = [F.sum(F.exp(F.lit(-0.5) * away(i) * away(i))).alias(f"k{i}") for i in range(points)]
+    sums = longf.join(params, groups).groupBy(*groups).agg(*curve)
+    heights = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("sum")) for i in range(points)])
+    return sums.select(*groups, F.explode(heights).alias("k")).join(params, groups).select(
+        *groups, "k.point", (F.col("start") + F.col("k.point") * F.col("step")).alias("x"),
+        (F.col("k.sum") / F.lit((2 * math.pi) ** 0.5) / (F.col("n") * F.col("h"))).alias("density"),
+        F.col("h").alias("bandwidth"), "n")
 
 
 def swarm_points(df: DataFrame, value: str, by: str | Sequence[str], key: str, per_group: int = 200,

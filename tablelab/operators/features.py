@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,77 +65,116 @@ MAX_BUCKET_BITS = 20
 COPIES_PER_CHUNK = 100_000
 
 
+def class_sizes(counts: Sequence[int], parts: Sequence[tuple[str, int]]) -> list[list[int]]:
+    """For each part, how many rows it takes of each class, so that parts and classes both come out exactly.
+
+    Every part takes its share of what earlier parts have left of a class, rounded up
+    or down; the classes with the largest remainders are rounded up.
+    """
+    left, taken = list(counts), []
+    for _, size in parts:
+        rest = max(1, sum(left))
+        own = [n * size // rest for n in left]
+        spare = sorted(range(len(left)), key=lambda i: (-(left[i] * size % rest), i))
+        for i in spare[:size - sum(own)]:
+            own[i] += 1
+        left = [n - m for n, m in zip(left, own)]
+        taken.append(own)
+    return taken
+
+
+@dataclass
+class _Cuts:
+    """Where the parts of one class begin and end, counted in rows, and the hash buckets they hold or share."""
+
+    edges: list[tuple[int, int]]
+    whole: list[tuple[int, int] | None]
+    shared: list[tuple[int, int]]
+
+
+def _cuts(counts: Sequence[tuple[int, int]], sizes: Sequence[int]) -> _Cuts:
+    """Lay parts of ``sizes`` rows over buckets of (number, rows). A bucket that a border cuts is shared, and given with the rows before it."""
+    ends = list(accumulate(sizes))
+    edges = [(end - size, end) for end, size in zip(ends, sizes)]
+    whole: list[tuple[int, int] | None] = [None] * len(sizes)
+    shared, start = [], 0
+    for bucket, n in counts:
+        if any(start < end < start + n for end in ends):
+            shared.append((bucket, start))
+        else:
+            part = next(i for i, (low, high) in enumerate(edges) if low <= start < high)
+            whole[part] = (whole[part][0] if whole[part] else bucket, bucket)
+        start += n
+    return _Cuts(edges, whole, shared)
+
+
 def hash_split(df: DataFrame, sizes, seed: int, split_column: str = "split",
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = ROWS_PER_BUCKET, stratify: str | None = None) -> DataFrame:
     """Assign every row to a part of an exact size, reproducibly.
 
     Rows are ordered by a seeded hash of their values, and consecutive ranks form
     the parts in the order given. ``sizes`` is a list of ``(name, size)`` or a
-    function of the row count returning one. The hash range is cut into buckets
-    whose counts (at most 2^20 rows) reach the driver; buckets lying wholly inside
-    one part are labelled without any shuffle. Only the buckets a cut passes
-    through are ranked: their equal rows are first counted (map-side combined, so
-    a hot group of copies is one row), ranked inside the bucket, and re-expanded in
-    bounded chunks. The result does not depend on partitioning.
+    function of the row count returning one. With ``stratify``, every class of that
+    column, null being one too, is cut by itself, so each part has the class mix of
+    the whole, to the row (see :func:`class_sizes`).
+
+    The hash range is cut into buckets whose counts (at most 2^20 a class) reach the
+    driver; buckets lying wholly inside one part are labelled without any shuffle.
+    Only the buckets a cut passes through are ranked: their equal rows are first
+    counted (map-side combined, so a hot group of copies is one row), ranked inside
+    the bucket, and re-expanded in bounded chunks. The result does not depend on
+    partitioning.
     """
     names = df.columns
     h = F.xxhash64(F.lit(int(seed)), *[col(c) for c in names])
-    # First pass: counts per coarse bucket (also gives n).
+    # First pass: counts per class and coarse bucket (also gives n).
     n_rows = df.count()
     bits = max(1, min(MAX_BUCKET_BITS, math.ceil(math.log2(max(2, n_rows / max(1, rows_per_bucket))))))
-    bucket = F.shiftright(h, 64 - bits)
-    counts = sorted((r[0], r[1]) for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1))).collect())
-    n = sum(c for _, c in counts)
+    value = col(stratify) if stratify else F.lit(0)
+    found: dict = {}
+    for kind, bucket, count in df.groupBy(value.alias("c"), F.shiftright(h, 64 - bits).alias("b")).agg(F.count(F.lit(1))).collect():
+        found.setdefault(kind, []).append((bucket, count))
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"{stratify} has more than {MAX_CATEGORIES} classes")
+    classes = sorted(found, key=lambda c: (c is not None, c))
+    totals = [sum(n for _, n in found[c]) for c in classes]
+    n = sum(totals)
     parts = sizes(n) if callable(sizes) else list(sizes)
-    if sum(s for _, s in parts) != n:
+    if sum(size for _, size in parts) != n:
         raise ValueError(f"part sizes {parts} do not add up to {n} rows")
-    edges, acc = [], 0
-    for name, size in parts:
-        edges.append((name, acc, acc + size))
-        acc += size
-
-    def part_of(rank: int) -> str:
-        for name, lo, hi in edges:
-            if lo <= rank < hi:
-                return name
-        return edges[-1][0]
-
-    pure: dict[int, str] = {}
-    boundary: dict[int, int] = {}
-    start = 0
-    for b, c in counts:
-        end = start + c
-        if any(start < lo < end for _, lo, _ in edges[1:]):
-            boundary[b] = start
-        else:
-            pure[b] = part_of(start)
-        start = end
+    taken = class_sizes(totals, parts)
+    cuts = [_cuts(sorted(found[c]), [own[i] for own in taken]) for i, c in enumerate(classes)]
+
+    known = [c for c in classes if c is not None]
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, known)), value), F.lit(0)) if known else F.lit(0)
+    shift = 0 if None in classes else 1  # array_position counts from 1, and null is the first class
+
+    def by_class(pick: Callable[[_Cuts], int | None]) -> Column:
+        return F.get(F.array(*[F.lit(pick(c)).cast("long") for c in cuts]), F.col("_c"))
 
-    hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
+    hashed = df.withColumns({"_h": h, "_c": (place - shift).cast("int")}).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
+    if not cuts:
+        return df.withColumn(split_column, F.lit(None).cast("string"))
     # The buckets of one part lie side by side, so its first and last one tell them all.
     label = F.lit(None).cast("string")
-    for name, _, _ in edges:
-        own = [b for b, part in pure.items() if part == name]
-        if own:
-            label = F.when(F.col("_b").between(min(own), max(own)), F.lit(name)).otherwise(label)
-    labelled = hashed.withColumn(split_column, label)
-    whole = labelled.where(F.col(split_column).isNotNull()).select(*[col(c) for c in names], split_column)
-    if not boundary:
+    for i, (name, _) in enumerate(parts):
+        end = lambda k: by_class(lambda c: c.whole[i][k] if c.whole[i] else None)
+        label = F.when(F.col("_b").between(end(0), end(1)), F.lit(name)).otherwise(label)
+    whole = hashed.withColumn(split_column, label).where(F.col(split_column).isNotNull()).select(*[col(c) for c in names], split_column)
+    most = max(len(c.shared) for c in cuts)
+    if not most:
         return whole
 
-    offset = None
-    for b, s in boundary.items():
-        offset = (F.when(F.col("_b") == F.lit(b), F.lit(s)) if offset is None
-                  else offset.when(F.col("_b") == F.lit(b), F.lit(s)))
-    edge = hashed.where(F.col("_b").isin(list(boundary)))
-    distinct = edge.groupBy("_b", "_h", *[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_t"))
-    w = Window.partitionBy("_b").orderBy("_h", *[F.asc_nulls_first(col(c)) for c in names]).rowsBetween(
+    before = F.coalesce(*[F.when(F.col("_b") == by_class(lambda c: c.shared[j][0] if j < len(c.shared) else None),
+                                 by_class(lambda c: c.shared[j][1] if j < len(c.shared) else None)) for j in range(most)])
+    edge = hashed.withColumn("_o", before).where(F.col("_o").isNotNull())
+    distinct = edge.groupBy("_c", "_b", "_o", "_h", *[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_t"))
+    w = Window.partitionBy("_c", "_b").orderBy("_h", *[F.asc_nulls_first(col(c)) for c in names]).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranked = distinct.withColumn("_s", offset + F.coalesce(F.sum("_t").over(w), F.lit(0)))
+    ranked = distinct.withColumn("_s", F.col("_o") + F.coalesce(F.sum("_t").over(w), F.lit(0)))
     ranked = ranked.withColumn("_e", F.col("_s") + F.col("_t"))
-    shares = F.array(*[F.struct(F.lit(name).alias("p"),
-                                F.greatest(F.lit(0), F.least(F.col("_e"), F.lit(hi)) - F.greatest(F.col("_s"), F.lit(lo)))
-                                .alias("m")) for name, lo, hi in edges])
+    inside = lambda i: F.least(F.col("_e"), by_class(lambda c: c.edges[i][1])) - F.greatest(F.col("_s"), by_class(lambda c: c.edges[i][0]))
+    shares = F.array(*[F.struct(F.lit(name).alias("p"), inside(i).alias("m")) for i, (name, _) in enumerate(parts)])
     per_part = ranked.select(*[col(c) for c in names], F.explode(shares).alias("_x")).where(F.col("_x.m") > 0)
     chunks = per_part.select(
         *[col(c) for c in names], F.col("_x.p").alias(split_column), F.col("_x.m").alias("_m"),
@@ -146,9 +186,9 @@ def hash_split(df: DataFrame, sizes, seed: int, split_column: str = "split",
     return whole.unionByName(expanded.select(*[col(c) for c in names], split_column))
 
 
-def part_sizes(df: DataFrame, split_column: str = "split") -> DataFrame:
-    """Rows per part."""
-    return df.groupBy(split_column).agg(F.count(F.lit(1)).alias("n_rows"))
+def part_sizes(df: DataFrame, split_column: str = "split", *classes: str) -> DataFrame:
+    """Rows per part, or per part and class."""
+    return df.groupBy(split_column, *classes).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # --- scaling -----------------------------------------------------------------
@@ -172,10 +212,16 @@ class AffineScaler:
             c: col(c + suffix if suffix else c) * F.lit(self.scale[c]) + F.lit(self.offset[c])
             for c in self.columns})
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The fitted parameters: one row per column."""
+    def to_frame(self, spark: SparkSession, offset: str = "offset", scale: str = "scale") -> DataFrame:
+        """The fitted parameters, under the names given: one row per column."""
         rows = [(c, float(self.offset[c]), float(self.scale[c])) for c in self.columns]
-        return spark.createDataFrame(rows, "column_name string, offset double, scale double")
+        return spark.createDataFrame(rows, f"column_name string, {offset} double, {scale} double")
+
+
+def read_scaler(fitted: DataFrame) -> AffineScaler:
+    """The scaler that :meth:`AffineScaler.to_frame` wrote; its columns may have other names but the same order."""
+    rows = [tuple(r) for r in fitted.collect()]
+    return AffineScaler({c: o for c, o, _ in rows}, {c: s for c, _, s in rows}, "affine", [c for c, _, _ in rows])
 
 
 def _fit(df: DataFrame, columns: Sequence[str], offset_fn, spread_fn, kind: str) -> AffineScaler:

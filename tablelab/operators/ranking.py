@@ -21,8 +21,12 @@ joins to broadcast joins when they are under the broadcast threshold, falling
 back to shuffled joins otherwise.
 
 ``rows_below = bucket offset + running sum before the value``, and the
-mid-rank is ``rows_below + (count + 1) / 2``. Exact quantiles need the running
-sum only in the few buckets that hold a requested rank.
+mid-rank is ``rows_below + (count + 1) / 2``.
+
+Exact quantiles rank only a few values. A first pass finds approximate quantiles,
+which bracket each requested rank. A second pass counts the values inside the
+brackets one by one, and all others as lumps between them, so neither the
+shuffle nor the written table follows the number of different values.
 """
 
 from __future__ import annotations
@@ -33,12 +37,17 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelab.functions.missing import col, present
 from tablelab.sources.storage import write_new_table
 
 # Distinct values one window task sorts at most (on average).
 VALUES_PER_BUCKET = 2_000_000
+# Approximate quantiles lie at every GRID-th of a group's rows, and are off by one part in ACCURACY at most.
+GRID, ACCURACY = 1_000, 10_000
+# Groups whose brackets are sent to every task; with more of them, each is small and all its values are counted.
+MAX_GROUPS = 1_000
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -115,33 +124,66 @@ def cumulative_ranks(vc: DataFrame, groups: Sequence[str] = (),
     )
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
+def _brackets(n: int, probs: Sequence[float], grid: Sequence[float]) -> list[tuple[float, float]]:
+    """Ranges of values that hold every requested quantile of ``n`` values, apart and in order.
+
+    ``grid`` has the approximate quantiles. A range reaches a grid step beyond the
+    quantile on either side, ten times as far as these can be off, and at least two ranks.
+    """
+    found: list[tuple[float, float]] = []
+    for q in sorted(probs):
+        low, high = math.floor((q - 2 / n) * GRID) - 1, math.ceil((q + 2 / n) * GRID) + 1
+        start = grid[low] if low > 0 else -math.inf
+        end = grid[high] if high < GRID else math.inf
+        if found and start <= found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
+def _lumped(rows: DataFrame, probs: Column, groups: Sequence[str]) -> DataFrame:
+    """``rows`` with every value outside the brackets moved down to the nearest one below, or to minus infinity.
+
+    That changes neither the order of the rows nor the values at the requested ranks.
+    """
+    steps = [i / GRID for i in range(GRID + 1)]
+    grid = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", steps, ACCURACY).alias("grid"))
+    found = grid.withColumn("q", probs).limit(MAX_GROUPS + 1).collect()
+    if len(found) > MAX_GROUPS:
+        return rows
+    schema = T.StructType([*(rows.schema[g] for g in groups), *T.StructType.fromDDL("brackets array<struct<low: double, high: double>>").fields])
+    known = rows.sparkSession.createDataFrame([(*(r[g] for g in groups), _brackets(r.n, r.q, r.grid)) for r in found], schema)
+    value = F.col("value")
+    last = F.try_element_at(F.filter("brackets", lambda b: b.low <= value), F.lit(-1))
+    moved = F.when(last.isNull(), F.lit(-math.inf)).otherwise(F.least(value, last.high))
+    return _join_on(rows, F.broadcast(known), groups).select(*groups, moved.alias("value"))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] | Column, groups: Sequence[str] = (),
                     values_per_bucket: int = VALUES_PER_BUCKET) -> DataFrame:
     """Exact, linearly interpolated quantiles per group: ``(groups..., q, n, value)``.
 
     With the n present values sorted as x0..x(n-1), h = q (n - 1) and the value is
     x[floor h] + (h - floor h)(x[ceil h] - x[floor h]). Groups with no present value
-    give no rows.
+    give no rows. ``probs`` is a list of probabilities, or an array Column evaluated
+    per group over the group's ``n`` (for depths that depend on the group's size).
     """
-    return exact_quantiles_of_counts(value_counts_by_group(df, value, groups), probs, groups,
-                                     values_per_bucket)
+    rows = df.where(present(df, value)).select(*[col(g) for g in groups], col(value).cast("double").alias("value"))
+    wanted = probs if isinstance(probs, Column) else F.array(*[F.lit(float(p)) for p in probs])
+    counts = value_counts_by_group(_lumped(rows, wanted, groups), "value", groups)
+    return exact_quantiles_of_counts(counts, wanted, groups, values_per_bucket)
 
 
-def exact_quantiles_of_counts(vc: DataFrame, probs: Sequence[float] | Column,
+def exact_quantiles_of_counts(vc: DataFrame, probs: Column,
                               groups: Sequence[str] = (),
                               values_per_bucket: int = VALUES_PER_BUCKET) -> DataFrame:
-    """As :func:`exact_quantiles`, from ``(groups..., value, cnt)``.
-
-    ``probs`` is a list of probabilities, or an array Column evaluated per group
-    over the group's ``n`` (for depths that depend on the group's size).
-    """
+    """As :func:`exact_quantiles`, from ``(groups..., value, cnt)``."""
     vc = write_new_table(vc, "value_counts")
     bucketed = _bucketed(vc, values_per_bucket)
     offsets = _offsets(bucketed, groups)
     sizes = offsets.groupBy(*groups).agg(F.sum("btotal").alias("n"))
-    prob_array = probs if isinstance(probs, Column) else F.array(*[F.lit(float(p)) for p in probs])
     h = (F.col("q") * (F.col("n") - F.lit(1)))
-    requests = (sizes.select(*groups, "n", F.explode(prob_array).alias("q"))
+    requests = (sizes.select(*groups, "n", F.explode(probs).alias("q"))
                 .withColumn("lo", F.floor(h).cast("long"))
                 .withColumn("hi", F.ceil(h).cast("long"))
                 .withColumn("frac", h - F.floor(h)))

@@ -170,24 +170,30 @@ def head_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return head.unionByName(tail)
 
 
-def row_hash(df: DataFrame, seed: int, columns: Sequence[str] | None = None) -> Column:
-    """A seeded 64-bit hash of the row's values: a reproducible pseudo-random key that
-    does not depend on partitioning."""
-    names = list(columns) if columns is not None else df.columns
-    return F.xxhash64(F.lit(int(seed)), *[col(c) for c in names])
+# Rows that every task is told to look for.
+MAX_SENT = 1_000_000
 
 
 def sample_n(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Exactly n rows (all if fewer) without replacement, reproducibly.
 
-    Equal rows are counted and numbered, so each copy is a candidate of its own. Every
-    copy is keyed by a seeded hash of its values and number, and the n smallest keys
-    win. The result depends on the rows alone, not on files or partitions.
+    Rows are drawn by hashes alone: equal rows are counted and numbered, so each copy
+    is a candidate of its own, and the n copies with the smallest seeded hashes win.
+    Only then are the winning rows fetched. The result depends on the rows alone, not
+    on files or partitions.
     """
-    names, chunk = df.columns, 100_000
-    counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_n"))
-    chunks = counted.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_chunk"))
-    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk) - 1
-    copies = chunks.select(*[col(c) for c in names], F.explode(F.sequence(F.col("_chunk") * chunk, last)).alias("_copy"))
-    key = F.xxhash64(F.lit(int(seed)), *[col(c) for c in names], F.col("_copy"))
-    return copies.orderBy(key, *[col(c) for c in names]).limit(n).select(*[col(c) for c in names])
+    names, chunk = [col(c) for c in df.columns], 100_000
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(int(seed)), *names))
+
+    def first(rows: DataFrame, *keys: Column) -> DataFrame:
+        """The n copies that come first, of rows told apart by ``keys``."""
+        counted = rows.groupBy("_hash", *keys).agg(F.count(F.lit(1)).alias("_n"))
+        chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))))
+        last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk) - 1
+        copies = chunks.withColumn("_copy", F.explode(F.sequence(F.col("_chunk") * chunk, last)))
+        return copies.orderBy(F.xxhash64("_hash", "_copy"), "_hash", *keys, "_copy").limit(n)
+
+    winners = first(hashed.select("_hash")).select("_hash").distinct()
+    # Different rows may share a hash, so the winners are drawn once more from the rows fetched.
+    fetched = hashed.join(F.broadcast(winners) if n <= MAX_SENT else winners, "_hash", "left_semi")
+    return first(fetched, *names).select(*names)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col
 from tablelab.operators import cleaning, distributions, features, profile, segmentation, stats
-from tablelab.operators.clustering import kmeans_fit
+from tablelab.operators.clustering import centres_frame, kmeans_fit, nearest_centre, read_centres
 from tablelab.operators.features import AffineScaler, holdout_sizes, indicator, train_sizes
 from tablelab.operators.relational import sample_n as sample_rows
-from tablelab.sources.storage import new_table_path, write_table
+from tablelab.sources.storage import new_table_path, write_new_table, write_table, write_with
 from tablelab.sources.tables import read_table
 
 MEASURES = ["age", "annual_income", "spending_score"]
@@ -40,24 +40,26 @@ def prepare_customers(df: DataFrame, seed: int = 123, k: float = 1.5) -> tuple[D
 
 
 def wrangle_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_customers(shoppers(spark, data_dir))[0]
+    """Prepared shoppers; the fitted minimum and range of each column are written beside them."""
+    rows, scaler = prepare_customers(shoppers(spark, data_dir))
+    return write_with(rows, "wrangle_customers", scaler=lambda _: scaler.to_frame(spark, "minimum", "range"))
 
 
-def split_features_target(df: DataFrame, target: str = "spending_score", seed: int = 13):
-    """Split with is_male encoded; returns the rows and the size of each part."""
+def split_features_target(df: DataFrame, target: str = "spending_score", seed: int = 13) -> DataFrame:
+    """The rows with is_male encoded and the part each belongs to."""
     encoded = with_is_male(df)
     split = features.hash_split(encoded, lambda n: holdout_sizes(n, 0.2, 0.3), seed)
-    rows = split.select("customer_id", "split", "age", "annual_income", "is_male", target)
-    return rows, features.part_sizes(rows)
+    return split.select("customer_id", "split", "age", "annual_income", "is_male", target)
 
 
 def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_features_target(shoppers(spark, data_dir))[0]
+    """Shoppers of all parts; the number of rows of each part is written beside them."""
+    return write_with(split_features_target(shoppers(spark, data_dir)), "split_customers", sizes=features.part_sizes)
 
 
 def scaled_customers(df: DataFrame) -> tuple[DataFrame, AffineScaler]:
     """The split shoppers min-max scaled by their train part, and the fitted scaler."""
-    rows = split_features_target(df)[0]
+    rows = split_features_target(df)
     columns = ["age", "annual_income", "is_male", "spending_score"]
     scaler = features.fit_minmax(rows.where(F.col("split") == "train"), columns)
     return scaler.transform(rows, suffix="_scaled"), scaler
@@ -66,10 +68,7 @@ def scaled_customers(df: DataFrame) -> tuple[DataFrame, AffineScaler]:
 def scale_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled shoppers of all parts; the fitted minimum and range of each column are written beside them."""
     rows, scaler = scaled_customers(shoppers(spark, data_dir))
-    folder = new_table_path(spark, "scale_customers")
-    fitted = scaler.to_frame(spark).select("column_name", F.col("offset").alias("minimum"), F.col("scale").alias("range"))
-    write_table(fitted, f"{folder}/scaler")
-    return write_table(rows, f"{folder}/rows")
+    return write_with(rows, "scale_customers", scaler=lambda _: scaler.to_frame(spark, "minimum", "range"))
 
 
 def segment_shoppers(df: DataFrame, k: int = 3, seed: int = 0) -> segmentation.Segmentation:
@@ -77,9 +76,34 @@ def segment_shoppers(df: DataFrame, k: int = 3, seed: int = 0) -> segmentation.S
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper's segment; the segments' centres and inertia are written beside the rows."""
     seg = segment_shoppers(shoppers(spark, data_dir))
-    return seg.rows.select("customer_id", "age", "annual_income", "age_scaled", "annual_income_scaled",
+    rows = seg.rows.select("customer_id", "age", "annual_income", "age_scaled", "annual_income_scaled",
                            "cluster", "cluster_label")
+    return write_with(rows, "segment_customers", centres=lambda _: seg.centres())
+
+
+def place_new_customers(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """The nearest of the written ``centres``, by age and income, for prepared shoppers."""
+    names = [f"{c}_scaled" for c in SEGMENT_FEATURES]
+    return rows.withColumn("cluster", nearest_centre(names, read_centres(centres, names)))
+
+
+def segment_new_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Find segments among the shoppers of the train part, and place those of all parts in them.
+
+    The fitted scaler and centres are written first; new shoppers are scaled and
+    placed with these tables alone, so they can arrive later.
+    """
+    prepared, scaler = prepare_customers(shoppers(spark, data_dir))
+    names = [f"{c}_scaled" for c in SEGMENT_FEATURES]
+    rows = write_new_table(prepared, "prepared_customers")
+    fit = kmeans_fit(rows.where("split = 'train'"), names, k)
+    folder = new_table_path(spark, "segment_new_customers")
+    fitted = write_table(scaler.to_frame(spark, "minimum", "range"), f"{folder}/scaler")
+    centres = write_table(centres_frame(fit, spark), f"{folder}/centres")
+    scaled = features.read_scaler(fitted).transform(rows.select("customer_id", "split", *MEASURES, "is_male"), suffix="_scaled")
+    return write_table(place_new_customers(scaled, centres).select("customer_id", "split", *SEGMENT_FEATURES, *names, "cluster"), f"{folder}/rows")
 
 
 def compare_scaling(df: DataFrame, k: int = 3) -> DataFrame:
@@ -119,7 +143,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.iqr_table(shoppers(spark, data_dir), MEASURES, 1.5)
+    return cleaning.iqr_table(shoppers(spark, data_dir), MEASURES, 1.5).drop("median")
 
 
 def letter_values_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, nan_to_null
 from tablelab.operators.cleaning import drop_incomplete, fill_constants, handle_missing
+from tablelab.operators.features import AffineScaler, fit_minmax, hash_split, holdout_sizes, numeric_double_columns, part_sizes
 from tablelab.operators.relational import (
     filter_caps, filter_in, filter_not_missing, join_lookups, latest_per_key, recode,
     remove_columns,
 )
 from tablelab.sources.schemas import LOOKUPS, PARCEL_COLUMNS
-from tablelab.sources.storage import write_new_table
+from tablelab.sources.storage import write_new_table, write_with
 from tablelab.sources.tables import read_lookups, read_table
 
 # Land-use codes kept as single-unit residential.
@@ -208,26 +209,30 @@ FROM ({WRANGLE_PROPERTIES_SQL}) GROUP BY county
 """
 
 
-def split_cleaned(cleaned: DataFrame, seed: int = 123) -> DataFrame:
+def split_cleaned(cleaned: DataFrame, seed: int = 123, stratify: str | None = None) -> DataFrame:
     """test = ceil(0.2 n), validate = ceil(0.3 m) of the rest, train the remainder."""
-    from tablelab.operators.features import hash_split, holdout_sizes
-
-    return hash_split(cleaned, lambda n: holdout_sizes(n, 0.2, 0.3), seed)
+    return hash_split(cleaned, lambda n: holdout_sizes(n, 0.2, 0.3), seed, stratify=stratify)
 
 
 def split_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_cleaned(wrangle_properties(spark, data_dir))
 
 
-def scale_split(split: DataFrame):
+def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split so that every part has the county mix of the whole; the rows of each part and county are written beside the rows."""
+    rows = split_cleaned(wrangle_properties(spark, data_dir), stratify="county")
+    return write_with(rows, "split_stratified", sizes=lambda written: part_sizes(written, "split", "county"))
+
+
+def scale_split(split: DataFrame) -> tuple[DataFrame, AffineScaler]:
     """Min-max scale every numeric column but parcelid, fitted on train; returns the
     scaled rows and the fitted scaler (minimum and range per column)."""
-    from tablelab.operators.features import fit_minmax, numeric_double_columns
-
     names = numeric_double_columns(split, exclude=("parcelid",))
     scaler = fit_minmax(split.where(F.col("split") == "train"), names)
     return scaler.transform(split), scaler
 
 
 def scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_split(split_properties(spark, data_dir))[0]
+    """Scaled rows of all parts; the fitted minimum and range of each column are written beside them."""
+    rows, scaler = scale_split(split_properties(spark, data_dir))
+    return write_with(rows, "scale_properties", scaler=lambda _: scaler.to_frame(spark, "minimum", "range"))

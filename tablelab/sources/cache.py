@@ -8,6 +8,7 @@ complete version without touching the sources; nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the present state of files or folders: it changes with any file's name, size or time."""
+    found = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 def complete_versions(spark: SparkSession, location: str) -> list[str]:
     """Version folders under ``location`` holding a completion marker, oldest first."""
     fs, root, jvm = _fs(spark, location)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,3 +41,16 @@ def write_table(df: DataFrame, path: str, *folders: str) -> DataFrame:
 
 def write_new_table(df: DataFrame, name: str, *folders: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name), *folders)
+
+
+def write_with(rows: DataFrame, name: str, **beside: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a job's rows, and the tables that belong to them, into one new folder; returns the rows read back.
+
+    The rows go to the subfolder ``rows``. Each other table goes to the subfolder
+    of its name, and is made from the written rows.
+    """
+    folder = new_table_path(rows.sparkSession, name)
+    written = write_table(rows, f"{folder}/rows")
+    for table, make in beside.items():
+        write_table(make(written), f"{folder}/{table}")
+    return written

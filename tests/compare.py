@@ -51,6 +51,12 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
         assert all(_close(a, b) for a, b in zip(g, w)), f"row differs:\n  got  {g}\n  want {w}"
 
 
+def beside(written, name: str):
+    """The table ``name`` that a job wrote into the same folder as its rows."""
+    folder = written.inputFiles()[0].rsplit("/rows/", 1)[0]
+    return written.sparkSession.read.parquet(f"{folder}/{name}")
+
+
 def canon(rows) -> list[tuple]:
     """Rows as a sorted list of tuples, nulls ordered first, NaN made comparable."""
     def cell(v):

@@ -15,7 +15,7 @@ from tablelab.plans import customers, flowers, incremental, parcels, properties,
 from tablelab.sources.cache import cached_table, complete_versions
 from tablelab.sources.storage import new_table_path
 from tablelab.streaming import txn_latest
-from tests.compare import canon
+from tests.compare import beside, canon
 from tests.conftest import data_root, duck_for
 
 
@@ -92,9 +92,9 @@ def test_wrangle_customers(spark, folder):
 
 
 def test_split_customers_sizes(spark, folder):
-    rows, sizes = customers.split_features_target(customers.shoppers(spark, folder))
+    rows = customers.split_customers(spark, folder)
     n = customers.shoppers(spark, folder).count()
-    got = {r["split"]: r["n_rows"] for r in sizes.collect()}
+    got = {r["split"]: r["n_rows"] for r in beside(rows, "sizes").collect()}
     test = math.ceil(0.2 * n)
     assert got == {"test": test, "validate": math.ceil(0.3 * (n - test)),
                    "train": n - test - math.ceil(0.3 * (n - test))}
