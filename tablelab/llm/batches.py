@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 #: UTF-8 bytes that array work on texts takes at a time, so memory does not follow the batch size.
 SLICE_BYTES = 1_000_000
+#: The least share of a bounded sample that each label gets, as far as it has rows.
+LEAST_SHARE = 0.05
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,10 +58,19 @@ def remainder(parts: int, column: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def bounded_sample(rows: DataFrame, limit: int, column: str = "doc_id") -> DataFrame:
-    """About ``limit`` rows at most, chosen by a hash of ``column``: the same rows on every run."""
-    share = min(1.0, limit / max(1, rows.count()))
-    return rows if share == 1 else rows.filter(F.pmod(F.xxhash64(F.lit(7), column), F.lit(1_000_000)) < int(share * 1_000_000))
+def bounded_sample(rows: DataFrame, limit: int, column: str = "label") -> DataFrame:
+    """About ``limit`` rows, the same on every run, drawn by a hash of doc_id: all values of ``column`` in their own shares.
+
+    Rare values are drawn more often, until each is LEAST_SHARE of the sample or all of its rows are in.
+    ``column`` has a few values only.
+    """
+    sizes = {r[column]: r["count"] for r in rows.groupBy(column).count().collect()}
+    total, steps = sum(sizes.values()), 1 << 52  # fine enough for a table of any size
+    if total <= limit:
+        return rows
+    shares = {value: min(1.0, max(limit / total, LEAST_SHARE * limit / n)) for value, n in sizes.items()}
+    most = F.create_map(*(F.lit(x) for value, share in shares.items() for x in (value, int(share * steps))))
+    return rows.filter(F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(steps)) < most[F.col(column)])
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:

@@ -134,13 +134,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 def _rows_with_print(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """One row of ``docs``, with all its columns, for each doc_id and print in ``wanted``."""
-    out = T.StructType([*docs.schema.fields, T.StructField("_print", T.LongType())])
+    name = "_".join(["print", *docs.columns])  # a name that no column has
+    out = T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_prints(batch.column("text"), shingle))], names=out.names)
 
-    return docs.mapInArrow(add, out).join(wanted.withColumnRenamed("print", "_print"), ["doc_id", "_print"], "left_semi").dropDuplicates(["doc_id", "_print"]).select(docs.columns)
+    return docs.mapInArrow(add, out).join(wanted.withColumnRenamed("print", name), ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name]).select(docs.columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:

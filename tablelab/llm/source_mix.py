@@ -100,9 +100,10 @@ def copies(sizes: DataFrame, targets: DataFrame, leaf: int = LEAF) -> DataFrame:
 
     open_ = (F.col("fraction") > 0) & (F.col("fraction") < 1)
     left = first.filter(open_).select("source", "leaf", "size", "fraction", "dice", "key", F.col("leaf").alias("group"))
-    settled = None
+    settled, level = None, 0
     while True:
-        left = write_new_table(left.withColumn("group", F.floor(F.col("group") / leaf)).withColumn("dice", _dice(F.lit(6), "key", "leaf")), "mix_left")
+        level += 1
+        left = write_new_table(left.withColumn("group", F.floor(F.col("group") / leaf)).withColumn("dice", _dice(F.lit(5 + level), "key", "leaf")), "mix_left")
         row = left.agg(F.count("*").alias("n"), F.max("group").alias("most")).first()
         done = write_new_table(left.groupBy("source", "group").applyInPandas(_round_group, left.schema), "mix_left")
         last = not row.most
@@ -131,6 +132,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     return copies(sizes, source_targets(sizes, weights, share, most)).withColumn("taken", F.col("copies") * F.col("size"))
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "_".join(["copy", *docs.columns])
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
     """The mix itself: every document, with all its columns, as often as the mix takes it.
 
@@ -138,4 +144,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     """
     taken = mix_sources(docs, weights, share, most).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
     columns = [docs[c] for c in docs.columns]
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])).select(*columns, F.explode(F.array_repeat(F.lit(0), taken["copies"])).alias("copy")).drop("copy")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])).withColumn(_free_name(docs), F.explode(F.array_repeat(F.lit(0), taken["copies"]))).select(*columns)

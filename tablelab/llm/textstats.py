@@ -126,7 +126,8 @@ def _slice_stats(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     line_ends = np.minimum(np.append(newlines, size)[np.searchsorted(newlines, line_starts)], ends[line_owner])
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends, line_owner = line_starts[filled], line_ends[filled], line_owner[filled]
-    lines = mix(_hashes(sums, inverse, line_starts, line_ends) + mix(line_owner.astype(np.uint64)))
+    # Multiplied on one side only, so that a line and a text's number cannot change places.
+    lines = mix(_hashes(sums, inverse, line_starts, line_ends) * np.uint64(BASE) + mix(line_owner.astype(np.uint64)))
     _, firsts = np.unique(lines, return_index=True)
     later = np.ones(len(lines), bool)
     later[firsts] = False

@@ -44,6 +44,7 @@ class TextEncoder:
             for token, number in self.tokenizer.get_vocab().items():
                 self.ends[number] = token.endswith(suffix)
         self.words: dict[str, bytes] = {}
+        self.whole: dict[str, bool] = {}
         self.marks = {mark: self._ids(mark) for mark in ".,"} if suffix else {}
 
     def _ids(self, text: str) -> bytes:
@@ -89,12 +90,19 @@ class TextEncoder:
         take += np.arange(len(take), dtype=np.int32)
         return flat[take], np.diff(ends[places - places[0]])
 
+    def _is_whole(self, letter: str) -> bool:
+        """Whether a letter is still one to the vocabulary. Some become a letter and a mark, which joins the stop behind it."""
+        if letter not in self.whole:
+            normal = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            self.whole[letter] = normal.isalpha()
+        return self.whole[letter]
+
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         known, marks = self.words, self.marks
         # A word and the stop or comma behind it are separate tokens.
-        marked = {i: marks[w[-1]] for i, w in enumerate(words) if w[-1:] in marks and w[:-1].isalpha()}
+        marked = {i: marks[w[-1]] for i, w in enumerate(words) if w[-1:] in marks and w[:-1].isalpha() and self._is_whole(w[-2])}
         for i in marked:
             words[i] = words[i][:-1]
         found = list(map(known.get, words))

@@ -151,13 +151,18 @@ def learn_entries(texts: list[str | None], toxic: np.ndarray) -> dict[str, float
 
 
 def fit(texts: list[str | None], toxic: np.ndarray) -> Lexicon:
-    """Learn the entries, then how much their weight in a text tells. Without labels of both kinds a stated scale is used."""
+    """Learn the entries, then how much their weight in a text tells. Without labels of both kinds a stated scale is used.
+
+    The rarer kind weighs more, by the square root of how much rarer it is, so that
+    toxic texts still reach 0.5 where only one in a hundred is toxic.
+    """
     lexicon = Lexicon({fold(word).strip(): weight for word, weight in STATED.items()} | learn_entries(texts, toxic), np.array([-4.0, 2.0, 1.0]))
     if len(np.unique(toxic)) == 2:
         x, y, b = lexicon.measures(texts), toxic.astype(float), np.zeros(3)
+        weight = np.sqrt(np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())))
         for _ in range(25):  # Newton steps with a small ridge
             p = sigmoid(x @ b)
-            b = b + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * b)
+            b = b + np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (weight * (y - p)) - 0.1 * b)
         lexicon.score_weights = b
     return lexicon
 

@@ -11,7 +11,7 @@ from tablelab.llm.queries import VOCABULARY
 from tablelab.llm.tokens import tokenizer_file
 from tablelab.sources.storage import new_table_path
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, part string, copies string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, part string, copies string, copy string, _print string"
 LABELS = "doc_id long, quality int, toxic int"
 
 
@@ -45,8 +45,8 @@ WITH_ALL_COLUMNS = {
 def odd_docs(spark):
     # Made-up texts; the last columns have names that the operators use themselves.
     texts = [None, "", " \n\t", "word", "word", "12 34", "漢字 é", "a b c d e f g h i j k l", "long words " * 30_000, "x" * 200_000, "same text here", "same text here"]
-    rows = [(i, t, None if i % 3 else "en", None if i % 2 else "s", None, None, "p", "c") for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[3], rows[7], (None, "no id", None, None, None, 1.0, None, None), (None, None, None, None, None, None, None, None)], SCHEMA)
+    rows = [(i, t, None if i % 3 else "en", None if i % 2 else "s", None, None, "p", "c", "d", "e") for i, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[3], rows[7], (None, "no id", None, None, None, 1.0, *[None] * 4), (None,) * 10], SCHEMA)
 
 
 @pytest.fixture(scope="module")
