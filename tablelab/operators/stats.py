@@ -17,34 +17,35 @@ from tablelab.operators.ranking import _join_on, cumulative_ranks
 from tablelab.sources.storage import write_new_table
 
 
-def contingency_cells(df: DataFrame, rows: str, cols: str) -> DataFrame:
-    """Observed and expected count of every (row, col) pair of present values.
+def contingency_cells(df: DataFrame, rows: str, cols: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Observed and expected count of every (row, col) pair of present values, in every group.
 
-    Every row class is paired with every column class, so cells without rows are
-    there too. E = row total x column total / n.
+    Every row class is paired with every column class of its group, so cells without
+    rows are there too. E = row total x column total / n.
     """
     counts = (df.where(col(rows).isNotNull() & col(cols).isNotNull())
-              .groupBy(col(rows).alias("_r"), col(cols).alias("_c")).agg(F.count(F.lit(1)).alias("observed")))
-    row_totals = counts.groupBy("_r").agg(F.sum("observed").alias("_rt"))
-    column_totals = counts.groupBy("_c").agg(F.sum("observed").alias("_ct"))
-    pairs = row_totals.crossJoin(column_totals).crossJoin(counts.agg(F.sum("observed").alias("_n")))
-    return pairs.join(counts, ["_r", "_c"], "left").select(
-        F.col("_r").alias(rows), F.col("_c").alias(cols), F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+              .groupBy(*map(col, groups), col(rows).alias("_r"), col(cols).alias("_c")).agg(F.count(F.lit(1)).alias("observed")))
+    row_totals = counts.groupBy(*groups, "_r").agg(F.sum("observed").alias("_rt"))
+    column_totals = counts.groupBy(*groups, "_c").agg(F.sum("observed").alias("_ct"))
+    sizes = counts.groupBy(*groups).agg(F.sum("observed").alias("_n"))
+    pairs = _join_on(_join_on(row_totals, column_totals, groups), sizes, groups)
+    return _join_on(pairs, counts, [*groups, "_r", "_c"], "left").select(
+        *groups, F.col("_r").alias(rows), F.col("_c").alias(cols), F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
         (F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")).alias("expected"), "_n")
 
 
-def chi2_from_cells(cells: DataFrame, rows: str, cols: str) -> DataFrame:
-    """chi2 with Yates' correction at one degree of freedom, p-value, dof, n."""
+def chi2_from_cells(cells: DataFrame, rows: str, cols: str, groups: Sequence[str] = ()) -> DataFrame:
+    """chi2 with Yates' correction at one degree of freedom, p-value, dof, n, for every group."""
     diff = F.abs(F.col("observed") - F.col("expected"))
     total = lambda less: F.sum(F.pow(diff - less, 2) / F.col("expected"))
-    stats = cells.agg(F.count_distinct(col(rows)).alias("_nr"), F.count_distinct(col(cols)).alias("_nc"),
-                      F.first("_n").alias("n"), total(F.lit(0.0)).alias("_plain"),
-                      total(F.least(F.lit(0.5), diff)).alias("_corrected"))
+    stats = cells.groupBy(*groups).agg(F.count_distinct(col(rows)).alias("_nr"), F.count_distinct(col(cols)).alias("_nc"),
+                                       F.first("_n").alias("n"), total(F.lit(0.0)).alias("_plain"),
+                                       total(F.least(F.lit(0.5), diff)).alias("_corrected"))
     dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
     chi2 = F.when(dof == 1, F.col("_corrected")).otherwise(F.col("_plain"))
-    out = stats.select(dof.cast("int").alias("dof"), F.col("n").cast("long").alias("n"), chi2.alias("_chi2"))
+    out = stats.select(*groups, dof.cast("int").alias("dof"), F.col("n").cast("long").alias("n"), chi2.alias("_chi2"))
     return out.select(
-        F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("_chi2")).alias("chi2"),
+        *groups, F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("_chi2")).alias("chi2"),
         F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_tail(F.col("_chi2"), F.col("dof"))).alias("p_value"),
         "dof", "n")
 

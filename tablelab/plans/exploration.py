@@ -41,46 +41,68 @@ def with_flags(df: DataFrame, flags: Mapping[str, str] = FLAGS) -> DataFrame:
 
 
 def univariate(train: DataFrame, cat_vars: Sequence[str], quant_vars: Sequence[str]) -> dict[str, Builder]:
-    out: dict[str, Builder] = {}
-    for c in cat_vars:
-        out[f"freq:{c}"] = lambda c=c: profile.freq_table(train, c)
+    """Frequencies of each categorical variable; summary, histogram and box numbers of all quantitative ones."""
+    out: dict[str, Builder] = {f"freq:{c}": lambda c=c: profile.freq_table(train, c) for c in cat_vars}
     out["summary"] = lambda: profile.describe(train, list(quant_vars))
     out["histogram"] = lambda: distributions.histograms(train, list(quant_vars), bins=20)
     out["box"] = lambda: distributions.box_stats(train, list(quant_vars))
     return out
 
 
+def _by_flag(train: DataFrame, flags: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep`` once for each flag, with the flag's name and its value there."""
+    named = F.array(*[F.struct(F.lit(f).alias("flag"), col(f).alias("value")) for f in flags])
+    return train.select(*map(col, keep), F.explode(named).alias("f")).select(*map(col, keep), "f.*")
+
+
+def _by_measure(train: DataFrame, quant_vars: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row for each row and measure, with ``_row``, a hash of the whole row, by which rows are drawn at random."""
+    keyed = train.withColumn("_row", F.xxhash64(*map(col, train.columns)))
+    return profile.long_values(keyed, quant_vars, keep=["_row", *keep]).withColumnRenamed("column_name", "measurement")
+
+
 def bivariate(train: DataFrame, cls: str, target: str, flags: Sequence[str],
               quant_vars: Sequence[str]) -> dict[str, Builder]:
-    out: dict[str, Builder] = {}
-    for f in flags:
-        out[f"crosstab:{f}"] = lambda f=f: profile.crosstab(train, f, cls)
-        out[f"chi2_cells:{f}"] = lambda f=f: stats.contingency_cells(train, f, cls).drop("_n")
-        out[f"chi2:{f}"] = lambda f=f: stats.chi2_test(train, f, cls)
-        out[f"mann_whitney:{f}"] = lambda f=f: stats.mann_whitney(train, target, f)
-        out[f"rate:{f}"] = lambda f=f: distributions.rate_by_class(train, col(f), col(cls), cls)
-    keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns]))
-    out["means"] = lambda: profile.group_means(train, cls, [*quant_vars, target])
-    for q in quant_vars:
-        out[f"summary_by:{q}"] = lambda q=q: profile.describe_by(train, q, cls)
-        out[f"spearman:{q}"] = lambda q=q: stats.spearman(train, target, q)
-        out[f"letter_values:{q}"] = lambda q=q: distributions.letter_values(train, q, [cls])
-        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, cls, "_row")
-        out[f"scatter:{q}"] = lambda q=q: distributions.scatter_grid(train, q, target, cls, bins=20)
-    return out
+    """All flags, and all measures, against the class and the target.
+
+    Each table covers every flag or measure in one pass, however many there are.
+    """
+    flagged = _by_flag(train, flags, [cls, target])
+    measured = _by_measure(train, quant_vars, [cls, target])
+    present_class = measured.where(col(cls).isNotNull())
+    cells = lambda: stats.contingency_cells(flagged, "value", cls, ["flag"])
+
+    def rates() -> DataFrame:
+        """Mean of each flag per class with a 95% interval, and over all classes."""
+        of = lambda *by: flagged.where(col(cls).isNotNull()).groupBy("flag", *by).agg(
+            F.count("value").alias("n"), F.avg("value").alias("rate"), F.stddev_samp("value").alias("s"))
+        half = 1.96 * F.col("s") / F.sqrt(F.col("n").cast("double"))
+        overall = of().select("flag", F.col("rate").alias("overall_rate"))
+        return of(cls).join(overall, "flag").select("flag", cls, "n", "rate", (F.col("rate") - half).alias("ci_low"), (F.col("rate") + half).alias("ci_high"), "overall_rate")
+
+    return {
+        "flag_cells": lambda: cells().select("flag", F.col("value").cast("string").alias("value"), cls, "observed", "expected"),
+        "flag_chi2": lambda: stats.chi2_from_cells(cells(), "value", cls, ["flag"]),
+        "flag_mann_whitney": lambda: stats.u_tests(flagged, target, "value", ["flag"]),
+        "flag_rates": rates,
+        "means": lambda: profile.group_means(train, cls, [*quant_vars, target]),
+        "summaries": lambda: profile.summaries(present_class.select("measurement", cls, "value"), ["measurement", cls]),
+        "spearman": lambda: stats.spearman(measured, "value", target, ["measurement"]),
+        "letter_values": lambda: distributions.letter_values(present_class, "value", ["measurement", cls]),
+        "swarm": lambda: distributions.swarm_points(measured, "value", ["measurement", cls], "_row"),
+        "scatter": lambda: distributions.pair_grid(train, quant_vars, cls, bins=20, against=target),
+    }
 
 
 def multivariate(train: DataFrame, cls: str, flag: str, quant_vars: Sequence[str]) -> dict[str, Builder]:
-    keyed = train.withColumn("_row", F.xxhash64(*[col(c) for c in train.columns])).withColumn(
-        "class_flag", F.concat_ws("|", col(cls).cast("string"), col(flag).cast("string")))
-    out: dict[str, Builder] = {}
-    for q in quant_vars:
-        out[f"swarm:{q}"] = lambda q=q: distributions.swarm_points(keyed, q, "class_flag", "_row")
-    out["density"] = lambda: distributions.density_by_group(train, list(quant_vars), cls)
-    out["density_by_flag"] = lambda: distributions.density_by_group(keyed, list(quant_vars), "class_flag")
-    out["pairs"] = lambda: distributions.pair_grid(train, list(quant_vars), cls, bins=10)
-    out["letter_values_long"] = lambda: distributions.letter_values_long(train, list(quant_vars), cls)
-    return out
+    """Distributions of all measures by class, and by class and flag together."""
+    return {
+        "swarm": lambda: distributions.swarm_points(_by_measure(train, quant_vars, [cls, flag]), "value", ["measurement", cls, flag], "_row"),
+        "density": lambda: distributions.density_by_group(train, list(quant_vars), cls),
+        "density_by_flag": lambda: distributions.density_by_group(train, list(quant_vars), [cls, flag]),
+        "pairs": lambda: distributions.pair_grid(train, list(quant_vars), cls, bins=10),
+        "letter_values_long": lambda: distributions.letter_values_long(train, list(quant_vars), cls),
+    }
 
 
 def stack_one(name: str, df: DataFrame) -> DataFrame:

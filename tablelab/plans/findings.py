@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col
 from tablelab.functions.pvalues import student_t_two_sided
-from tablelab.operators import distributions, profile, stats
-from tablelab.plans.properties import wrangle_properties
-from tablelab.sources.storage import new_table_path, write_new_table, write_table
+from tablelab.operators import distributions, profile, segmentation, stats
+from tablelab.operators.regression import LinearFit, fit_linear
+from tablelab.plans.properties import split_properties, wrangle_properties
+from tablelab.sources.storage import new_table_path, write_new_table, write_table, write_with
 
 TARGET = "logerror"
 CLASS = "county"
@@ -31,6 +32,8 @@ COMPARISONS = {
 # The question whether the error rises with the property's value.
 VALUE_QUESTION, VALUE = 4, "taxvaluedollarcnt"
 SIGNIFICANT = 0.05
+PLACE_AND_AGE = ["latitude", "longitude", "yearbuilt"]
+PREDICTORS = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "yearbuilt", "taxvaluedollarcnt"]
 
 
 def _flag() -> Column:
@@ -60,23 +63,56 @@ def logerror_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_questions(wrangle_properties(spark, data_dir))
 
 
-def errors_by_zip(cleaned: DataFrame) -> DataFrame:
-    """Each zip code's mean error against the mean of all rows, by a t test.
+def errors_by(cleaned: DataFrame, by: str) -> DataFrame:
+    """Each group's mean error against the mean of all rows, by a t test.
 
     t and p_value are null for a single row or equal errors; the finding is then ``none``.
     """
     overall = F.lit(cleaned.agg(F.avg(TARGET)).first()[0]).cast("double")
-    zips = cleaned.groupBy("regionidzip").agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean_logerror"),
-                                              F.stddev_samp(TARGET).alias("s"), (F.min(TARGET) < F.max(TARGET)).alias("varies"))
+    groups = cleaned.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean_logerror"),
+                                     F.stddev_samp(TARGET).alias("s"), (F.min(TARGET) < F.max(TARGET)).alias("varies"))
     t = F.when(F.col("varies"), (F.col("mean_logerror") - overall) / (F.col("s") / F.sqrt(F.col("n").cast("double"))))
-    tested = zips.withColumn("t", t).withColumn("p_value", student_t_two_sided(F.col("t"), F.col("n") - 1))
+    tested = groups.withColumn("t", t).withColumn("p_value", student_t_two_sided(F.col("t"), F.col("n") - 1))
     finding = F.when(F.col("p_value") < SIGNIFICANT, F.when(F.col("t") > 0, "higher").otherwise("lower")).otherwise("none")
-    return tested.select("regionidzip", "n", "mean_logerror", overall.alias("overall_mean"), "t", "p_value", finding.alias("finding"))
+    return tested.select(by, "n", "mean_logerror", overall.alias("overall_mean"), "t", "p_value", finding.alias("finding"))
 
 
 def zip_logerror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip codes whose mean error lies significantly above or below the overall mean."""
-    return errors_by_zip(wrangle_properties(spark, data_dir))
+    return errors_by(wrangle_properties(spark, data_dir), "regionidzip")
+
+
+def segment_properties(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Groups of homes alike in place and age, and whether their mean error is significantly off the overall mean.
+
+    The group of every home is written beside them."""
+    seg = segmentation.segment(wrangle_properties(spark, data_dir), PLACE_AND_AGE, k)
+    homes = write_new_table(seg.rows.drop("cluster_label", *seg.fit.features), "property_segments")
+    tested = errors_by(homes, "cluster")
+    rows = tested.join(seg.centres_original(), "cluster").select("cluster", "n", *PLACE_AND_AGE, *tested.columns[2:])
+    return write_with(rows, "segment_properties", homes=lambda _: homes)
+
+
+def predict_errors(split: DataFrame) -> tuple[DataFrame, LinearFit]:
+    """The error that a linear fit of the train part expects for the homes of all parts, and the fit."""
+    fit = fit_linear(split.where("split = 'train'"), TARGET, PREDICTORS)
+    return split.select("parcelid", "split", *PREDICTORS, TARGET, fit.predict().alias("predicted")), fit
+
+
+def prediction_errors(predicted: DataFrame) -> DataFrame:
+    """Root mean squared error of each part: of the prediction, and of always expecting the mean of the train part."""
+    mean = F.lit(predicted.where("split = 'train'").agg(F.avg(TARGET)).first()[0]).cast("double")
+    root = lambda guess: F.sqrt(F.avg(F.pow(F.col(TARGET) - guess, 2)))
+    return predicted.groupBy("split").agg(root(F.col("predicted")).alias("rmse"), root(mean).alias("rmse_of_mean"))
+
+
+def predict_logerror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Can the valuation error be predicted from a home's measures?
+
+    The coefficients and each part's errors are written beside the predictions."""
+    split = write_new_table(split_properties(spark, data_dir), "split_properties")
+    predicted, fit = predict_errors(split)
+    return write_with(predicted, "predict_logerror", coefficients=lambda _: fit.to_frame(spark), errors=prediction_errors)
 
 
 def summarise_measures(cleaned: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ broadcast once its size is proven small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, nan_to_null
-from tablelab.operators.cleaning import drop_incomplete, fill_constants, handle_missing
+from tablelab.operators.cleaning import drop_incomplete, fill_constants, handle_missing, present_counts
 from tablelab.operators.features import AffineScaler, fit_minmax, hash_split, holdout_sizes, numeric_double_columns, part_sizes
 from tablelab.operators.relational import (
     filter_caps, filter_in, filter_not_missing, join_lookups, latest_per_key, recode,
@@ -76,38 +76,73 @@ def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new_table(build_properties(*read_sources(spark, data_dir)), "acquire_properties")
 
 
+def single_unit(properties: DataFrame) -> DataFrame:
+    return filter_in(nan_to_null(properties), "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
+
+
+def with_rooms(homes: DataFrame) -> DataFrame:
+    return homes.where((col("bedroomcnt") > 0) & (col("bathroomcnt") > 0)
+                       & ((col("unitcnt") <= 1) | col("unitcnt").isNull())
+                       & (col("calculatedfinishedsquarefeet") > 350))
+
+
 def residential(properties: DataFrame) -> DataFrame:
     """Single-unit homes: the land-use allow-list and the room, unit and area rules.
 
     They only concern the parcel, so on a lazy :func:`build_properties` they run
     before its joins."""
-    df = filter_in(nan_to_null(properties), "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
-    return df.where((col("bedroomcnt") > 0) & (col("bathroomcnt") > 0)
-                    & ((col("unitcnt") <= 1) | col("unitcnt").isNull())
-                    & (col("calculatedfinishedsquarefeet") > 350))
+    return with_rooms(single_unit(properties))
 
 
-def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
-            area_cap: bool = False) -> DataFrame:
-    """Clean the denormalised table into complete single-unit residential rows.
+def finishing_steps(homes: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
+                    area_cap: bool = False) -> Iterator[DataFrame]:
+    """The table after each step that follows :func:`residential`.
 
-    Steps, in order: land-use allow-list; room, unit and area rules; drop sparse
-    columns then sparse rows (thresholds measured on the filtered rows - the one
+    Drop sparse columns then sparse rows (thresholds measured on these rows - the one
     early action); county label; drops; fills; value cap (and the optional area
     cap); complete rows only.
     """
-    df = handle_missing(residential(properties), prop_required_column, prop_required_row)
+    df = handle_missing(homes, prop_required_column, prop_required_row)
     needed = ["fips", *CLEANING_DROPS, *CLEANING_FILLS, *VALUE_CAP] + (list(AREA_CAP) if area_cap else [])
     lost = [c for c in dict.fromkeys(needed) if c not in df.columns]
     if lost:
         raise ValueError(f"the sparsity step dropped columns later steps need: {', '.join(lost)}")
-    df = df.withColumn("county", county("fips"))
-    df = remove_columns(df, CLEANING_DROPS)
-    df = fill_constants(df, CLEANING_FILLS)
-    df = filter_caps(df, VALUE_CAP)
-    if area_cap:
-        df = filter_caps(df, AREA_CAP)
-    return drop_incomplete(df)
+    yield df
+    yield (df := df.withColumn("county", county("fips")))
+    yield (df := remove_columns(df, CLEANING_DROPS))
+    yield (df := fill_constants(df, CLEANING_FILLS))
+    yield (df := filter_caps(df, VALUE_CAP | (AREA_CAP if area_cap else {})))
+    yield drop_incomplete(df)
+
+
+def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
+            area_cap: bool = False) -> DataFrame:
+    """Clean the denormalised table into complete single-unit residential rows."""
+    *_, cleaned = finishing_steps(residential(properties), prop_required_column, prop_required_row, area_cap)
+    return cleaned
+
+
+def missing_by_step(properties: DataFrame) -> DataFrame:
+    """``(step, n_rows, column_name, n_missing)`` for every column left after each cleaning step; step 0 is the input."""
+    start = nan_to_null(properties)
+    homes = single_unit(start)
+    rooms = with_rooms(homes)
+    found = []
+    for step, df in enumerate([start, homes, rooms, *finishing_steps(rooms)]):
+        rows, present = present_counts(df)
+        found += [(step, rows, name, rows - n) for name, n in present.items()]
+    return properties.sparkSession.createDataFrame(found, "step int, n_rows long, column_name string, n_missing long")
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of the cleaning costs: rows, columns and missing values left after it.
+
+    Missing values per column after each step are written beside the rows."""
+    columns = write_new_table(missing_by_step(acquire_properties(spark, data_dir)), "missing_by_step")
+    steps = columns.groupBy("step").agg(
+        F.first("n_rows").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_columns"),
+        F.count_if(F.col("n_missing") > 0).cast("int").alias("columns_with_missing"), F.sum("n_missing").alias("missing_values"))
+    return write_with(steps, "cleaning_audit", columns=lambda _: columns)
 
 
 def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:

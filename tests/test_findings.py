@@ -62,7 +62,7 @@ def test_questions_without_an_answer(spark):
 
 
 def test_zip_codes(spark, cleaned):
-    rows, got = cleaned.toPandas(), findings.errors_by_zip(cleaned).toPandas().set_index("regionidzip")
+    rows, got = cleaned.toPandas(), findings.errors_by(cleaned, "regionidzip").toPandas().set_index("regionidzip")
     assert set(got.index) == set(rows.regionidzip)
     for code, part in rows.groupby("regionidzip").logerror:
         r, t = got.loc[code], None
@@ -71,7 +71,7 @@ def test_zip_codes(spark, cleaned):
         assert r.n == len(part) and close(r.mean_logerror, part.mean()) and close(r.t, t)
         assert r.finding == ("none" if t is None or r.p_value >= 0.05 else "higher" if t > 0 else "lower")
     known = spark.createDataFrame([(1.0, v) for v in (1.0, 2.0, 3.0, 6.0)] + [(2.0, -1.0)] * 4, "regionidzip double, logerror double")
-    r = findings.errors_by_zip(known).where("regionidzip = 1").first()
+    r = findings.errors_by(known, "regionidzip").where("regionidzip = 1").first()
     assert (r.t, r.p_value) == (pytest.approx(1.851640, abs=1e-6), pytest.approx(0.161162, abs=1e-6))
 
 

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.operators import features, ranking, relational
-from tablelab.plans import customers, flowers, incremental, properties
+from tablelab.operators import clustering, features, ranking, regression, relational
+from tablelab.plans import customers, exploration, findings, flowers, incremental, properties
 from tablelab.sources.storage import new_table_path
 from tablelab.sources.tables import read_table
 from tests.compare import beside, canon
@@ -170,3 +170,133 @@ def test_cached_acquisition_follows_its_sources(spark, folder):
     built = incremental.acquire_properties_cached(spark, root, own)
     assert incremental.acquire_properties_cached(spark, root, own).inputFiles() == built.inputFiles()
     assert not set(incremental.acquire_properties_cached(spark, root, own, cached=False).inputFiles()) & set(built.inputFiles())
+
+
+# --- reports -----------------------------------------------------------------
+
+def report(df) -> dict[str, dict[str, dict[str, float]]]:
+    """A report's values by table, key and measure."""
+    found: dict = {}
+    for table, key, measure, value in df.collect():
+        found.setdefault(table, {}).setdefault(key, {})[measure] = value
+    return found
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    return exploration.property_train(spark, f"{data_root()}/sf0.01").persist()
+
+
+def test_univariate_report_content(spark, train):
+    found = report(exploration.stack(exploration.univariate(train, exploration.CAT_VARS, exploration.QUANT_VARS), spark))
+    rows = train.toPandas()
+    for c in exploration.CAT_VARS:
+        counts = rows[c].value_counts()
+        assert {k: v["n"] for k, v in found[f"freq:{c}"].items()} == {f"{c}={k}": n for k, n in counts.items()}
+    for c in exploration.QUANT_VARS:
+        want, got, box = rows[c].describe(), found["summary"][f"column_name={c}"], found["box"][f"column_name={c}"]
+        assert [got[k] for k in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")] == pytest.approx(want.tolist())
+        assert [box[k] for k in ("q1", "median", "q3")] == pytest.approx(want[["25%", "50%", "75%"]].tolist())
+        assert sum(v["n"] for k, v in found["histogram"].items() if k.startswith(f"column_name={c}|")) == len(rows)
+
+
+def test_bivariate_report_content(spark, train):
+    cls, target, flags, measures = exploration.CLASS, exploration.TARGET, list(exploration.FLAGS), exploration.QUANT_VARS
+    found = report(exploration.stack(exploration.bivariate(train, cls, target, flags, measures), spark))
+    rows = train.toPandas()
+    for f in flags:
+        for (value, county), n in rows.groupby([f, cls]).size().items():
+            assert found["flag_cells"][f"flag={f}|value={value}|{cls}={county}"]["observed"] == n
+        for county, part in rows.groupby(cls)[f]:
+            got = found["flag_rates"][f"flag={f}|{cls}={county}"]
+            half = 1.96 * part.std() / math.sqrt(len(part))
+            assert [got[k] for k in ("n", "rate", "ci_low", "ci_high", "overall_rate")] == pytest.approx([len(part), part.mean(), part.mean() - half, part.mean() + half, rows[f].mean()])
+        x, y = (rows[rows[f] == v][target].dropna().to_numpy() for v in (0, 1))
+        u = (x[:, None] > y[None]).sum() + (x[:, None] == y[None]).sum() / 2
+        assert found["flag_mann_whitney"][f"flag={f}"]["u"] == pytest.approx(u)
+        table = rows.groupby([f, cls]).size().unstack(fill_value=0).to_numpy()
+        expected = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+        chi2 = found["flag_chi2"][f"flag={f}|dof={(table.shape[0] - 1) * (table.shape[1] - 1)}"]
+        assert chi2["chi2"] == pytest.approx(((table - expected) ** 2 / expected).sum())
+    for c in measures:
+        ranks = rows[[c, target]].dropna().rank()
+        assert found["spearman"][f"measurement={c}"]["rho"] == pytest.approx(ranks.corr().iloc[0, 1])
+        for county, part in rows.groupby(cls)[c]:
+            key = f"measurement={c}|{cls}={county}"
+            assert [found["summaries"][key][k] for k in ("mean", "q25", "q50", "q75")] == pytest.approx([part.mean(), *part.quantile([0.25, 0.5, 0.75])])
+            assert found["letter_values"][f"{key}|level=1"]["upper"] == pytest.approx(part.quantile(0.75))
+            assert found["means"][f"{cls}={county}|is_total=false"][f"mean_{c}"] == pytest.approx(part.mean())
+        cells = [v["n"] for k, v in found["scatter"].items() if f"x_measure={c}|" in k]
+        assert sum(cells) == rows[[c, target]].dropna().shape[0]
+
+
+def test_multivariate_report_content(spark, train):
+    found = report(exploration.stack(exploration.multivariate(train, exploration.CLASS, "many_baths", exploration.QUANT_VARS), spark))
+    assert set(found) == {"swarm", "density", "density_by_flag", "pairs", "letter_values_long"}
+    keys = [k for k in found["density"] if k.startswith("measurement=bedroomcnt|county=Orange|")]
+    curve = sorted((found["density"][k]["x"], found["density"][k]["density"]) for k in keys)
+    values = np.array([r[0] for r in train.where("county = 'Orange'").select("bedroomcnt").collect()])
+    width = values.std(ddof=1) * len(values) ** -0.2
+    for x, height in curve[::9]:
+        assert height == pytest.approx(np.exp(-0.5 * ((x - values) / width) ** 2).sum() / (len(values) * width * math.sqrt(2 * math.pi)))
+
+
+# --- cleaning steps, segments and predictions of homes ------------------------
+
+def test_cleaning_audit(spark, folder):
+    audit = properties.cleaning_audit(spark, folder)
+    steps = {r.step: r for r in audit.collect()}
+    cleaned = properties.wrangle_properties(spark, folder)
+    assert sorted(steps) == list(range(9))
+    assert (steps[8].n_rows, steps[8].n_columns, steps[8].missing_values) == (cleaned.count(), len(cleaned.columns), 0)
+    assert (steps[0].n_rows, steps[0].n_columns) == (properties.acquire_properties(spark, folder).count(), len(properties.ACQUIRED_COLUMNS))
+    for a, b in zip(range(8), range(1, 9)):
+        assert steps[b].n_rows <= steps[a].n_rows and (b not in (4, 5, 6) or steps[b].n_rows == steps[a].n_rows)
+        assert b in (3, 4, 5) or steps[b].n_columns == steps[a].n_columns
+    columns = beside(audit, "columns").where("step = 1 AND n_missing > 0")
+    assert columns.count() == steps[1].columns_with_missing
+    assert columns.agg(F.sum("n_missing")).first()[0] == steps[1].missing_values
+
+
+def test_segments_of_homes(spark, folder):
+    found = sorted((rows := findings.segment_properties(spark, folder)).collect())
+    homes = beside(rows, "homes").toPandas()
+    scaled = ((homes[findings.PLACE_AND_AGE] - homes[findings.PLACE_AND_AGE].mean()) / homes[findings.PLACE_AND_AGE].std(ddof=0)).to_numpy()
+    means = np.array([scaled[homes.cluster == r.cluster].mean(0) for r in found])
+    assert means.tolist() == sorted(means.tolist())
+    assert (((scaled[:, None] - means[None]) ** 2).sum(2).argmin(1) == homes.cluster).all()
+    for r in found:
+        own = homes[homes.cluster == r.cluster]
+        t = (own.logerror.mean() - homes.logerror.mean()) / (own.logerror.std() / math.sqrt(len(own)))
+        assert (r.n, r.latitude, r.mean_logerror, r.t) == (len(own), pytest.approx(own.latitude.mean()), pytest.approx(own.logerror.mean()), pytest.approx(t))
+        assert r.finding == ("none" if r.p_value >= 0.05 else "higher" if t > 0 else "lower")
+
+
+def test_predictions_are_the_least_squares_fit(spark, folder):
+    predicted = findings.predict_logerror(spark, folder)
+    rows = predicted.toPandas()
+    train = rows[rows.split == "train"]
+    x = np.column_stack([np.ones(len(train)), (train[findings.PREDICTORS] - train[findings.PREDICTORS].mean()) / train[findings.PREDICTORS].std()])
+    want = x @ np.linalg.lstsq(x, train.logerror, rcond=None)[0]
+    assert np.allclose(train.predicted, want, atol=1e-9)
+    terms = {r.term: r.coefficient for r in beside(predicted, "coefficients").collect()}
+    assert np.allclose(rows.predicted, terms["intercept"] + sum(terms[c] * rows[c] for c in findings.PREDICTORS))
+    for r in beside(predicted, "errors").collect():
+        part = rows[rows.split == r.split]
+        assert r.rmse == pytest.approx(math.sqrt(((part.logerror - part.predicted) ** 2).mean()))
+        assert r.rmse_of_mean == pytest.approx(math.sqrt(((part.logerror - train.logerror.mean()) ** 2).mean()))
+
+
+def test_fit_of_constant_and_dependent_features(spark):
+    rows = [(float(i), 2.0 * i, 5.0, 3.0 * i + 1) for i in range(20)] + [(None, 1.0, 1.0, 1.0), (1.0, 1.0, 1.0, float("nan"))]
+    fit = regression.fit_linear(spark.createDataFrame(rows, "a double, b double, c double, y double"), "y", ["a", "b", "c"])
+    assert fit.coefficients["a"] + 2 * fit.coefficients["b"] == pytest.approx(3) and fit.coefficients["c"] == pytest.approx(0)
+    assert fit.intercept + 5 * fit.coefficients["c"] == pytest.approx(1)
+
+
+def test_slow_clusters_reach_their_fixed_point(spark):
+    df = spark.range(0, 200_000, 1, 8).select(F.randn(1).alias("x"), F.randn(2).alias("y"))
+    fit = clustering.kmeans_fit(df, ["x", "y"], 4, n_refine=2)
+    assert fit.iterations < 150
+    means = df.groupBy(fit.assign().alias("c")).agg(F.avg("x"), F.avg("y")).collect()
+    assert np.allclose([tuple(m)[1:] for m in sorted(means)], fit.centres, atol=1e-6)

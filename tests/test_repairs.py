@@ -119,6 +119,7 @@ def test_multivariate_tables_keep_class_and_flag(spark):
     rows = [(c, f, float(i)) for c in ("p", "q") for f in (0, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "county string, many int, m double")
     made = exploration.multivariate(df, "county", "many", ["m"])
-    for name in ("swarm:m", "density_by_flag"):
-        keys = {r.key for r in exploration.stack_one(name, made[name]()).select("key").distinct().collect()}
-        assert {part for key in keys for part in key.split("class_flag=")[1:]} and all("class_flag=" in k for k in keys)
+    for name in ("swarm", "density_by_flag"):
+        keys = [r.key.split("|") for r in exploration.stack_one(name, made[name]()).select("key").distinct().collect()]
+        found = {tuple(part for part in key if part.startswith(("county=", "many="))) for key in keys}
+        assert found == {(f"county={c}", f"many={f}") for c in ("p", "q") for f in (0, 1)}
