@@ -9,16 +9,18 @@ in a single scan with map-side combined aggregates.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelab.functions.missing import col, nan_to_null, present
 from tablelab.operators.cleaning import iqr_table
 from tablelab.operators.ranking import exact_quantiles
-from tablelab.sources.storage import write_new_table
 
 
 def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float] | None]:
@@ -147,23 +149,42 @@ def density_by_group(df: DataFrame, measures: Sequence[str], by: str | Sequence[
     groups = ["measurement", *_names(by)]
     longf = long_values(df.dropna(subset=_names(by)), measures, keep=_names(by)).withColumnRenamed(
         "column_name", "measurement").where(F.col("value").isNotNull())
-    params = write_new_table(longf.groupBy(*groups)
-                             .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("h"),
-                                  F.min("value").alias("lo"), F.max("value").alias("hi"))
-                             .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
-                             .withColumn("h", F.col("h") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-                             .withColumn("start", F.col("lo") - F.lit(reach) * F.col("h"))
-                             .withColumn("step", (F.col("hi") - F.col("lo") + F.lit(2 * reach) * F.col("h")) / F.lit(points - 1)), "density_grids")
-    away = lambda i: (F.col("start") + F.lit(i) * F.col("step") - F.col("value")) / F.col("h")
-    curve = [F.sum(F.exp(F.lit(-0.5) * away(i) * away(i))).alias(f"k{i}") for i in range(points)]
-    sums = longf.join(params, groups).groupBy(*groups).agg(*curve)
-    heights = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("sum")) for i in range(points)])
-    return sums.select(*groups, F.explode(heights).alias("k")).join(params, groups).select(
-        *groups, "k.point", (F.col("start") + F.col("k.point") * F.col("step")).alias("x"),
-        (F.col("k.sum") / F.lit((2 * math.pi) ** 0.5) / (F.col("n") * F.col("h"))).alias("density"),
+    h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    fitted = (longf.groupBy(*groups)
+              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+              .where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
+              .select(*groups, "n", h.alias("h"), (F.col("lo") - reach * h).alias("start"),
+                      ((F.col("hi") - F.col("lo") + 2 * reach * h) / (points - 1)).alias("step")))
+    # One row for each measure and class.
+    rows = fitted.collect()
+    schema = T.StructType([T.StructField("curve", T.IntegerType()), *fitted.schema.fields])
+    curves = df.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema)
+    placed = longf.join(F.broadcast(curves.select("curve", *groups)), groups).select("curve", "value")
+    sums = placed.mapInArrow(_partial_curves([(r.start, r.step, r.h) for r in rows], points), "curve int, heights array<double>")
+    total = sums.select("curve", F.posexplode("heights").alias("point", "height")).groupBy("curve", "point").agg(F.sum("height").alias("height"))
+    return total.join(F.broadcast(curves), "curve").select(
+        *groups, "point", (F.col("start") + F.col("point") * F.col("step")).alias("x"),
+        (F.col("height") / F.lit(math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))).alias("density"),
         F.col("h").alias("bandwidth"), "n")
 
 
+def _partial_curves(grids: Sequence[tuple[float, float, float]], points: int):
+    """A task's share of every curve; ``grids`` has each curve's start, step and bandwidth."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heights = np.zeros((len(grids), points))
+        for batch in batches:
+            curve, value = (batch.column(c).to_numpy() for c in ("curve", "value"))
+            for i in np.unique(curve):
+                start, step, width = grids[i]
+                values, counts = np.unique(value[curve == i], return_counts=True)
+                away = (start + step * np.arange(points)[:, None] - values) / width
+                heights[i] += np.exp(-0.5 * away * away) @ counts
+        used = np.flatnonzero(heights.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(heights[used]), pa.list_(pa.float64()))], names=["curve", "heights"])
+
+    return run
+
+
 def swarm_points(df: DataFrame, value: str, by: str | Sequence[str], key: str, per_group: int = 200,
                  seed: int = 0) -> DataFrame:
     """Up to ``per_group`` rows per class, chosen by a seeded hash of the key; ``by`` names one or more class columns.

@@ -146,8 +146,8 @@ def _lumped(rows: DataFrame, probs: Column, groups: Sequence[str]) -> DataFrame:
 
     That changes neither the order of the rows nor the values at the requested ranks.
     """
-    steps = [i / GRID for i in range(GRID + 1)]
-    grid = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", steps, ACCURACY).alias("grid"))
+    steps = ", ".join(f"{i / GRID}D" for i in range(GRID + 1))
+    grid = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.expr(f"percentile_approx(value, array({steps}), {ACCURACY})").alias("grid"))
     found = grid.withColumn("q", probs).limit(MAX_GROUPS + 1).collect()
     if len(found) > MAX_GROUPS:
         return rows
