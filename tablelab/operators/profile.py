@@ -19,7 +19,7 @@ from tablelab.functions.missing import col, missing, nan_to_null, present
 from tablelab.functions.rounding import round_even
 from tablelab.functions.text import value_text
 from tablelab.operators.ranking import _join_on, exact_quantiles
-from tablelab.operators.relational import numeric_columns
+from tablelab.operators.relational import numeric_columns, sort_by
 
 
 def _per_column(df: DataFrame, fields: dict[str, Column], columns: Sequence[str] | None = None,
@@ -95,14 +95,15 @@ def missing_zero_table(df: DataFrame) -> DataFrame:
                              "with_nulls": sum((F.when(F.count_if(missing(df, n)) > 0, 1).otherwise(0)
                                                 for n in names), F.lit(0))})
     pct = lambda c: round_even(F.try_divide(F.lit(100.0) * c, F.col("rows")), 1)
-    return per.select(
+    table = per.select(
         "column_name", F.col("z").cast("long").alias("zero_values"),
         F.col("m").cast("long").alias("null_count"), pct(F.col("m")).alias("pct_null"),
         (F.col("z") + F.col("m")).cast("long").alias("total_zero_null"),
         pct(F.col("z") + F.col("m")).alias("pct_zero_null"), "data_type",
         F.col("rows").cast("long").alias("n_rows"), F.lit(len(names)).cast("int").alias("n_columns"),
         F.col("with_nulls").cast("int").alias("columns_with_nulls"),
-    ).orderBy(F.desc("pct_null"), F.asc("column_name"))
+    )
+    return sort_by(table, "pct_null", ["column_name"])
 
 
 def top_missing_columns(df: DataFrame, k: int = 40) -> DataFrame:
@@ -156,8 +157,7 @@ def describe_by(df: DataFrame, measure: str, by: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
     """Rows per value, most frequent first, ties by value."""
     base = df.where(present(df, column)) if dropna else df
-    return (base.groupBy(col(column)).agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), F.asc_nulls_last(col(column))))
+    return sort_by(base.groupBy(col(column)).agg(F.count(F.lit(1)).alias("n")), "n", [column])
 
 
 def _typed_long(df: DataFrame, names: Sequence[str]) -> list[tuple[DataFrame, T.DataType]]:

@@ -15,10 +15,6 @@ from tablelab.functions.missing import col, is_numeric_type, missing, nan_to_nul
 BROADCAST_MAX_ROWS = 200_000
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[col(c) for c in columns])
-
-
 def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Rename by position (a list of all new names) or by a mapping old -> new."""
     if isinstance(names, Mapping):
@@ -154,13 +150,8 @@ def latest_txn_per_parcel(txns: DataFrame, key: str = "parcelid", id_column: str
 
 
 def sort_by(df: DataFrame, column: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Descending, nulls last, with explicit tie-breaks."""
-    return df.orderBy(F.desc_nulls_last(col(column)), *[F.asc(col(c)) for c in tie_break])
-
-
-def top_k(df: DataFrame, column: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
-    """The k rows with the largest values; Spark keeps a k-row heap per task."""
-    return sort_by(df, column, tie_break).limit(k)
+    """By ``column``, largest first, and then by the ``tie_break`` columns, smallest first; nulls come last."""
+    return df.orderBy(F.desc_nulls_last(col(column)), *[F.asc_nulls_last(col(c)) for c in tie_break])
 
 
 def head_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:

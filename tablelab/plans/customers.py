@@ -10,6 +10,7 @@ from tablelab.operators import cleaning, distributions, features, profile, segme
 from tablelab.operators.clustering import centres_frame, kmeans_fit, nearest_centre, read_centres
 from tablelab.operators.features import AffineScaler, holdout_sizes, indicator, train_sizes
 from tablelab.operators.relational import sample_n as sample_rows
+from tablelab.sources.keyed import by_key_ranges
 from tablelab.sources.storage import new_table_path, write_new_table, write_table, write_with
 from tablelab.sources.tables import read_table
 
@@ -174,11 +175,8 @@ def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shoppers read by ranges of customer_id, one reader per range."""
-    from tablelab.sources.keyed import read_by_key_ranges
-
-    return read_by_key_ranges(spark, read_table(spark, data_dir, "shoppers"), "customer_id", 4)
-
+    """All shoppers, in ranges of customer_id."""
+    return by_key_ranges(read_table(spark, data_dir, "shoppers"), "customer_id")
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tablelab.functions.missing import col
 from tablelab.operators import distributions, profile, stats
+from tablelab.operators.relational import rename_columns
 from tablelab.plans.properties import split_properties
 from tablelab.sources.storage import new_table_path, write_new_table
 
@@ -58,7 +59,7 @@ def _by_flag(train: DataFrame, flags: Sequence[str], keep: Sequence[str]) -> Dat
 def _by_measure(train: DataFrame, quant_vars: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row for each row and measure, with ``_row``, a hash of the whole row, by which rows are drawn at random."""
     keyed = train.withColumn("_row", F.xxhash64(*map(col, train.columns)))
-    return profile.long_values(keyed, quant_vars, keep=["_row", *keep]).withColumnRenamed("column_name", "measurement")
+    return rename_columns(profile.long_values(keyed, quant_vars, keep=["_row", *keep]), {"column_name": "measurement"})
 
 
 def bivariate(train: DataFrame, cls: str, target: str, flags: Sequence[str],

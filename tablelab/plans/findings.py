@@ -13,6 +13,7 @@ from tablelab.functions.missing import col
 from tablelab.functions.pvalues import student_t_two_sided
 from tablelab.operators import distributions, profile, segmentation, stats
 from tablelab.operators.regression import LinearFit, fit_linear
+from tablelab.operators.relational import rename_columns
 from tablelab.plans.properties import split_properties, wrangle_properties
 from tablelab.sources.storage import new_table_path, write_new_table, write_table, write_with
 
@@ -117,7 +118,7 @@ def predict_logerror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarise_measures(cleaned: DataFrame) -> DataFrame:
     """Summary of each measure in each county, beside its overall mean and its rank correlation with the error."""
-    longf = profile.long_values(cleaned, MEASURES, keep=[CLASS, TARGET]).withColumnRenamed("column_name", "measure")
+    longf = rename_columns(profile.long_values(cleaned, MEASURES, keep=[CLASS, TARGET]), {"column_name": "measure"})
     summary = profile.summaries(longf, ["measure", CLASS])
     overall = longf.groupBy("measure").agg(F.avg("value").alias("overall_mean"))
     related = stats.spearman(longf, "value", TARGET, ["measure"]).drop("n")
@@ -165,7 +166,7 @@ def class_flag_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of measures by county and bathroom flag, for split violin plots.
     Individual values for the swarm plots are written beside them."""
     flagged, folder = wrangle_properties(spark, data_dir).withColumn("flag", _flag()), new_table_path(spark, "class_flag_views")
-    values = profile.long_values(with_row_key(flagged), VIEW_MEASURES, keep=["_row", CLASS, "flag"]).withColumnRenamed("column_name", "measure")
+    values = rename_columns(profile.long_values(with_row_key(flagged), VIEW_MEASURES, keep=["_row", CLASS, "flag"]), {"column_name": "measure"})
     write_table(distributions.swarm_points(values, "value", ["measure", CLASS, "flag"], "_row").drop("_row"), f"{folder}/individual_values")
-    curves = distributions.density_by_group(flagged, VIEW_MEASURES, [CLASS, "flag"]).withColumnRenamed("measurement", "measure")
+    curves = rename_columns(distributions.density_by_group(flagged, VIEW_MEASURES, [CLASS, "flag"]), {"measurement": "measure"})
     return write_table(curves, f"{folder}/densities")

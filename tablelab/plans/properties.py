@@ -22,6 +22,7 @@ from tablelab.operators.relational import (
     remove_columns,
 )
 from tablelab.sources.schemas import LOOKUPS, PARCEL_COLUMNS
+from tablelab.sources.sql_query import read_query
 from tablelab.sources.storage import write_new_table, write_with
 from tablelab.sources.tables import read_lookups, read_table
 
@@ -158,11 +159,8 @@ def jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acquisition as one SQL query over the folder's tables, its result written
     as a table. The same query text runs in a database through
     :func:`tablelab.sources.sql_query.read_query` with a JDBC URL."""
-    from tablelab.sources.sql_query import read_query, register_views
-
     parcels, txns, lookups = read_sources(spark, data_dir)
-    register_views({"parcels": parcels, "parcel_txns": txns, **lookups})
-    return write_new_table(read_query(spark, ACQUIRE_PROPERTIES_SQL), "jdbc_query")
+    return write_new_table(read_query(spark, ACQUIRE_PROPERTIES_SQL, {"parcels": parcels, "parcel_txns": txns, **lookups}), "jdbc_query")
 
 
 def county_summary(cleaned: DataFrame) -> DataFrame:

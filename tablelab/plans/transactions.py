@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.missing import col, missing
+from tablelab.functions.missing import missing
 from tablelab.operators import distributions, profile, relational
-from tablelab.sources.storage import new_table_path
+from tablelab.sources.storage import write_new_table
 from tablelab.sources.tables import read_table
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -38,9 +38,8 @@ def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.quantiles_approx(txns(spark, data_dir), "logerror", PERCENTILES, 1e-4)
 
 
-def split_valid(records: DataFrame, parcels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deduplicate replays on ``id``; valid records have a present logerror and a
-    known parcel, the rest are quarantined with a reason.
+def checked(records: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Every record once, with the ``reason`` why it cannot be used, null if it can.
 
     Replays are identical rows, so one ``dropDuplicates`` on id keeps one copy;
     the parcel check is a left join against the distinct parcel ids (map-side
@@ -48,24 +47,17 @@ def split_valid(records: DataFrame, parcels: DataFrame) -> tuple[DataFrame, Data
     """
     once = records.dropDuplicates(["id"])
     known = parcels.select("parcelid").distinct().withColumn("_known", F.lit(True))
-    checked = once.join(known, on="parcelid", how="left")
     reason = (F.when(missing(once, "logerror"), F.lit("missing_logerror"))
               .when(F.col("_known").isNull(), F.lit("unknown_parcel")))
-    tagged = checked.withColumn("reason", reason).select("id", "parcelid", "logerror", "transactiondate", "reason")
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantine
+    return once.join(known, on="parcelid", how="left").select("id", "parcelid", "logerror", "transactiondate", reason.alias("reason"))
 
 
 def validate_txns_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The valid records and the quarantine, read back from one table partitioned by
-    outcome. Either may be empty."""
-    valid, quarantine = split_valid(txns(spark, data_dir), read_table(spark, data_dir, "parcels"))
-    both = valid.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit("valid")) \
-        .unionByName(quarantine.withColumn("outcome", F.lit("quarantine")))
-    path = new_table_path(spark, "validated_txns")
-    both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    written = spark.read.schema(both.schema).parquet(path)
+    """The valid records, and the others with a reason each, read back from one table
+    with a folder for each outcome. Either may be empty."""
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    records = checked(txns(spark, data_dir), read_table(spark, data_dir, "parcels")).withColumn("outcome", outcome)
+    written = write_new_table(records, "validated_txns", "outcome")
     return (written.where("outcome = 'valid'").drop("outcome", "reason"),
             written.where("outcome = 'quarantine'").drop("outcome"))
 

@@ -1,71 +1,21 @@
-"""Parallel reads split by ranges of a declared row key.
+"""Tables dealt to tasks by ranges of their row key.
 
-A database table is read by ``numPartitions`` readers, each issuing its own
-range predicate on the key, the way Spark's JDBC source partitions a read; the
-key stays an ordinary column. The same range predicates serve file tables, where
-each range becomes a filtered scan that Parquet statistics can prune.
+The key stays an ordinary column. A database table can be fetched by ranges of its
+key as well: see :func:`tablelab.sources.sql_query.read_query`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablelab.functions.missing import col
 
 
-def key_ranges(lo: int, hi: int, n: int) -> list[tuple[int | None, int | None]]:
-    """``n`` half-open ranges covering every value; the ends are open-ended."""
-    n = max(1, n)
-    step = max(1, (hi - lo + 1) // n)
-    cuts = [lo + i * step for i in range(1, n)]
-    cuts = [c for c in cuts if lo < c <= hi]
-    edges = [None, *cuts, None]
-    return list(zip(edges[:-1], edges[1:]))
-
-
-def range_predicates(key: str, lo: int, hi: int, n: int) -> list[str]:
-    """SQL predicates, one per reader; the first also takes null keys."""
-    q = key
-    preds = []
-    for i, (a, b) in enumerate(key_ranges(lo, hi, n)):
-        parts = []
-        if a is not None:
-            parts.append(f"{q} >= {a}")
-        if b is not None:
-            parts.append(f"{q} < {b}")
-        p = " AND ".join(parts) if parts else "1 = 1"
-        preds.append(f"({p}) OR {q} IS NULL" if i == 0 else p)
-    return preds
-
-
-def read_by_key_ranges(spark: SparkSession, table: DataFrame, key: str, readers: int) -> DataFrame:
-    """Read ``table`` as ``readers`` range-filtered scans of ``key`` (bounds from one
-    min/max aggregate, which Parquet answers from footers)."""
-    bounds = table.agg(F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi")).first()
-    if bounds["lo"] is None:
-        return table
-    scans = [table.where(F.expr(p)) for p in range_predicates(key, int(bounds["lo"]), int(bounds["hi"]), readers)]
-    return reduce(DataFrame.unionAll, scans)
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, readers: int,
-                    properties: dict | None = None) -> DataFrame:
-    """A whole database table, read in parallel by ranges of ``key``."""
-    props = dict(properties or {})
-    bounds = (spark.read.format("jdbc").option("url", url)
-              .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
-              .options(**props).load().first())
-    if bounds[0] is None:
-        return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()
-    return spark.read.jdbc(url, table, predicates=range_predicates(key, int(bounds[0]), int(bounds[1]), readers),
-                           properties=props)
-
+def by_key_ranges(table: DataFrame, key: str, parts: int | None = None) -> DataFrame:
+    """All rows of ``table`` in ``parts`` ranges of ``key``, null keys in the first.
 
-def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
-                    fetch_size: int = 10_000) -> DataFrame:
-    """The result of an arbitrary SQL query run by the database."""
-    return (spark.read.format("jdbc").option("url", url).option("query", query)
-            .option("fetchsize", fetch_size).options(**dict(properties or {})).load())
+    The table is read once. Borders come from a sample of the keys, so ranges hold
+    about as many rows each. Without ``parts`` there are as many as the session
+    shuffles into.
+    """
+    return table.repartitionByRange(*([parts] if parts else []), col(key))

@@ -3,16 +3,21 @@ force over the same tables, or by exact round trips."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablelab.plans import customers, flowers, incremental, parcels, properties, transactions
 from tablelab.sources.cache import cached_table, complete_versions
+from tablelab.sources.keyed import by_key_ranges
+from tablelab.sources.schemas import SCHEMAS
+from tablelab.sources.sql_query import read_query
 from tablelab.sources.storage import new_table_path
 from tablelab.streaming import txn_latest
 from tests.compare import beside, canon
@@ -52,7 +57,16 @@ def test_validate_txns_partitions_ids(spark, folder):
     all_ids = set(pdf(folder, "SELECT DISTINCT id FROM parcel_txns").id)
     assert not (v & set(q)) and (v | set(q)) == all_ids
     assert valid.count() == len(v) and quarantine.count() == len(q)
-    assert set(q.values()) <= {"missing_logerror", "unknown_parcel"}
+    t = pdf(folder, "SELECT DISTINCT ON (id) id, logerror, parcelid IN (SELECT parcelid FROM parcels) AS known FROM parcel_txns")
+    reasons = np.where(t.logerror.isna(), "missing_logerror", np.where(t.known, "", "unknown_parcel"))
+    assert q == {i: reason for i, reason in zip(t.id, reasons) if reason}
+
+
+def test_tables_come_in_the_stated_order(spark, folder):
+    counts = [(-r.n, r.propertylandusetypeid) for r in parcels.value_counts(spark, folder).collect()]
+    assert counts == sorted(counts)
+    columns = [(-r.pct_null, r.column_name) for r in parcels.missing_zero_table(spark, folder).collect()]
+    assert columns == sorted(columns)
 
 
 def test_split_properties_exact_and_complete(spark, folder):
@@ -173,13 +187,17 @@ def test_elbow_near_optimal(spark, job, feats, scaled):
         assert got[k] <= 1.01 * _best_numpy_inertia(x, k, restarts=20)
 
 
-def test_assign_multi_k_shape(spark):
-    folder = f"{data_root()}/sf0.01"
-    out = customers.assign_multi_k(spark, folder)
-    used = customers.shoppers(spark, folder).dropna(subset=["age", "annual_income"]).count()
-    assert out.count() == 4 * used
-    assert {(r.k, r.m) for r in out.groupBy("k").agg(F.max("cluster").alias("m")).collect()} == {
-        (2, 1), (3, 2), (4, 3), (5, 4)}
+def test_assignments_for_every_k_are_near_optimal(spark, folder):
+    p = customers.shoppers(spark, folder).toPandas().dropna(subset=["age", "annual_income"])
+    feats = ["age", "annual_income"]
+    p[feats] = (p[feats] - p[feats].mean()) / p[feats].std(ddof=0)
+    out = customers.assign_multi_k(spark, folder).toPandas()
+    assert sorted(out.k.unique()) == [2, 3, 4, 5]
+    for k, found in out.groupby("k"):
+        assert sorted(found.customer_id) == sorted(p.customer_id)
+        rows = p.merge(found.drop_duplicates(), on="customer_id")  # copies of a shopper share their cluster
+        assert len(rows) == len(p)
+        assert _check_fixed_point(rows, feats, k) <= 1.01 * _best_numpy_inertia(rows[feats].to_numpy(), k)
 
 
 def test_swarm_points_bounded_and_distinct(spark, folder):
@@ -297,12 +315,81 @@ def test_incremental_any_batches_and_resume(spark):
     assert canon(other.collect()) == want
 
 
-def test_stream_resume(spark):
-    folder = f"{data_root()}/sf0.001"
+@pytest.fixture
+def deliveries(spark):
+    """Made-up transactions in four files: replays, late dates, and missing errors and parcels; and what they come to."""
+    def row(i, parcel, error, day):
+        return i, parcel, error, dt.date(2017, 1, day)
+
+    files = [[row(1, 7, 0.5, 9), row(2, 7, None, 3), row(3, 8, 0.5, 4)],
+             [row(1, 7, 0.5, 9), row(4, 7, 0.5, 2), row(5, 7, float("nan"), 8)],  # a replay and a late row
+             [row(6, 8, 0.25, 1), row(3, 8, 0.5, 4), row(6, 8, 0.25, 1)],
+             [row(7, 8, 0.5, 30), row(8, None, 0.5, 5)]]
+    folder = new_table_path(spark, "deliveries")
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS["parcel_txns"]).coalesce(1).write.mode("append").parquet(folder)
+    want = [(7, 0.5, dt.date(2017, 1, 9), 2), (7, None, dt.date(2017, 1, 8), 2), (8, 0.5, dt.date(2017, 1, 30), 2),
+            (8, 0.25, dt.date(2017, 1, 1), 1), (None, 0.5, dt.date(2017, 1, 5), 1)]
+    return folder, canon(want)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, None])
+def test_stream_result_does_not_depend_on_batches(spark, deliveries, files_per_batch):
+    folder, want = deliveries
     root = new_table_path(spark, "stream_test")
-    first = txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", file_glob="parcel_txns.parquet")
-    second = txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", file_glob="parcel_txns.parquet")
-    assert canon(first.collect()) == canon(second.collect())
+    assert canon(txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", files_per_batch).collect()) == want
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_stream_resumes_after_a_stop(spark, deliveries, monkeypatch, written):
+    """The stream stops in its third batch, before or after the batch is written, and goes on with larger batches."""
+    folder, want = deliveries
+    root, changes = new_table_path(spark, "stream_test"), txn_latest._write_changes
+
+    def stopping(out_dir):
+        def write(batch, batch_id):
+            if written or batch_id < 2:
+                changes(out_dir)(batch, batch_id)
+            if batch_id == 2:
+                raise RuntimeError("stopped")
+        return write
+
+    with monkeypatch.context() as patch:
+        patch.setattr(txn_latest, "_write_changes", stopping)
+        with pytest.raises(StreamingQueryException):
+            txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out", 1)
+    assert canon(txn_latest.current_groups(spark, f"{root}/out").collect()) != want
+    for _ in range(2):  # the second run finds nothing new
+        assert canon(txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out").collect()) == want
+
+
+def test_stream_writes_changed_groups_only(spark, deliveries):
+    folder, _ = deliveries
+    root = new_table_path(spark, "stream_test")
+    txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out")
+    late = spark.createDataFrame([(9, 8, 0.25, dt.date(2017, 2, 1))], SCHEMAS["parcel_txns"])
+    late.write.mode("append").parquet(folder)
+    txn_latest.run_txn_stream(spark, folder, f"{root}/ck", f"{root}/out")
+    changes = spark.read.parquet(complete_versions(spark, f"{root}/out")[-1])
+    assert [tuple(r) for r in changes.collect()] == [(8, 0.25, dt.date(2017, 2, 1), 2)]
+
+
+def test_queries_see_their_tables_and_leave_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("parcels")
+    views = {t.name for t in spark.catalog.listTables()}
+    got = read_query(spark, "WITH big AS (SELECT id FROM parcels WHERE id > 5) SELECT count(*) AS n FROM big;", {"parcels": spark.range(10)})
+    assert got.first().n == 4
+    assert spark.table("parcels").count() == 3 and {t.name for t in spark.catalog.listTables()} == views
+    spark.catalog.dropTempView("parcels")
+
+
+@pytest.mark.parametrize("parts", [1, 3, None])
+def test_key_ranges_hold_every_row(spark, parts):
+    table = spark.createDataFrame([(i % 50 or None, "x") for i in range(200)], "key int, text string")
+    dealt = by_key_ranges(table, "key", parts)
+    assert canon(dealt.collect()) == canon(table.collect())
+    ends = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min("key").alias("lo"), F.max("key").alias("hi")).orderBy("part").collect()
+    assert all(a.hi < b.lo for a, b in zip(ends, ends[1:]))
 
 
 def test_report_stack_same_rows_concurrent_or_serial(spark):

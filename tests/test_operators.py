@@ -213,3 +213,12 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     for k in (2, 3, 4):
         assert np.allclose(one[k].centres, many[k].centres, rtol=0, atol=1e-9)
         assert one[k].sizes == many[k].sizes
+
+
+def test_columns_are_renamed_by_name_or_place(spark):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert relational.rename_columns(df, {"b": "c"}).columns == ["a", "c"]
+    assert relational.rename_columns(df, ["x", "y"]).first().asDict() == {"x": 1, "y": 2}
+    for wrong in ({"z": "c"}, ["x"]):
+        with pytest.raises((KeyError, ValueError)):
+            relational.rename_columns(df, wrong)

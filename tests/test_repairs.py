@@ -32,8 +32,8 @@ def test_validation_without_invalid_or_valid_records(spark, split_tables):
     assert good.count() == read_table(spark, split_tables, "parcel_txns").select("id").distinct().count()
     assert bad.count() == 0
     nothing = read_table(spark, split_tables, "parcel_txns").withColumn("logerror", F.lit(None).cast("double"))
-    valid, quarantine = transactions.split_valid(nothing, read_table(spark, split_tables, "parcels"))
-    assert valid.count() == 0 and {r.reason for r in quarantine.collect()} == {"missing_logerror"}
+    checked = transactions.checked(nothing, read_table(spark, split_tables, "parcels"))
+    assert {r.reason for r in checked.collect()} == {"missing_logerror"}
 
 
 def test_stream_reads_a_folder_of_part_files(spark, split_tables):
