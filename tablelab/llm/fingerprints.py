@@ -69,7 +69,8 @@ def _phrases(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
         label[1:] = TOSS[label[1:], label[:-1]]
         label[first] = 0
     cut = first.copy()
-    cut[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
+    # What follows a text has label 0, be it another text or nothing.
+    cut[1:] |= (label[1:] > label[:-1]) & (label[1:] >= np.append(label[2:], np.uint8(0)))
     # No phrase is a text's first symbol alone.
     cut[1:] &= ~first[:-1] | first[1:]
     at = np.flatnonzero(cut)
