@@ -5,7 +5,8 @@ falls depends only on a few symbols around it: deterministic coin tossing
 labels every symbol by how it differs from the one before, and a phrase begins
 at each local maximum of the labels. Equal passages are therefore cut alike
 wherever they stand, and the hashed names of their inner phrases are equal.
-A fingerprint keeps, for each of SLOTS classes of names, the smallest one.
+A fingerprint keeps, for each of SLOTS classes of names, the smallest one; half of
+the classes are for long phrases.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from tablelab.llm.ranges import id_ranges
 from tablelab.llm.textstats import mix
 
 SLOTS = 64
-#: Names from this level of phrases on are kept; phrases get about three times as long with each level.
-LEVEL = 2
+#: Levels whose names are kept; phrases get about three times as long with each level.
+LEVELS = (2, 3, 4)
+#: From this level on, names go to the upper half of the slots. Unrelated texts share few of these phrases, however long they are.
+LONG = 4
 #: Texts that are parsed at a time.
 CHUNK = 256
 
@@ -88,15 +91,15 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         first = np.zeros(len(data), bool)
         first[ends[owners] - sizes[owners]] = True
         names, found = data, []
-        for level in range(1, LEVEL + 2):
+        for level in range(1, LEVELS[-1] + 1):
             if len(names):
                 names, first = _phrases(names, first)
-                if level >= LEVEL:
-                    found.append((owners[np.cumsum(first) - 1], names))
+                if level in LEVELS:
+                    slot = (names % np.uint64(SLOTS // 2)).astype(np.int64) + (SLOTS // 2 if level >= LONG else 0)
+                    found.append((owners[np.cumsum(first) - 1] * SLOTS + slot, names))
         if found:
-            owner, names = (np.concatenate(x) for x in zip(*found))
+            slot, names = (np.concatenate(x) for x in zip(*found))
             # Ordered by text, slot and name, the first of each text and slot is its smallest.
-            slot = owner * SLOTS + (names & np.uint64(SLOTS - 1)).astype(np.int64)
             order = np.lexsort((names, slot))
             slot, least = np.unique(slot[order], return_index=True)
             made.reshape(-1)[slot] = (names[order][least] >> np.uint64(8)) % np.uint64(65535) + np.uint64(1)

@@ -41,10 +41,11 @@ def phrases(symbols: list[int], level: int) -> list[int]:
 
 def plain_fingerprint(text: str) -> list[int]:
     symbols, least = list(text.encode()), {}
-    for level in range(1, fingerprints.LEVEL + 2):
+    for level in (1, 2, 3, 4):
         symbols = phrases(symbols, level) if symbols else []
-        for x in symbols if level >= fingerprints.LEVEL else []:
-            least[x % fingerprints.SLOTS] = min(x, least.get(x % fingerprints.SLOTS, x))
+        for x in symbols if level > 1 else []:
+            slot = x % 32 + 32 * (level == 4)
+            least[slot] = min(x, least.get(slot, x))
     return [(least[slot] >> 8) % 65535 + 1 if slot in least else 0 for slot in range(fingerprints.SLOTS)]
 
 
@@ -56,6 +57,16 @@ def test_fingerprints_do_not_depend_on_neighbours():
     assert [fingerprints.fingerprints(pa.array([t]))[0].tolist() for t in texts] == want
 
 
+def test_long_unrelated_texts_stay_apart():
+    made = random.Random(4)
+    words = ["".join(made.choices("abcdefghijklmnop", k=made.randrange(2, 9))) for _ in range(2_000)]
+    texts = [" ".join(made.choices(words, k=18_000)) for _ in range(8)]
+    own = fingerprints.fingerprints(pa.array(texts))
+    changed = fingerprints.fingerprints(pa.array([fingerprints.edited(a, b) for a, b in zip(texts, texts[1:])]))
+    assert fingerprints.likeness(own[:-1], own[1:]).mean() < 0.2
+    assert 0.4 < fingerprints.likeness(own[:-1], changed).mean() < 0.6
+
+
 def test_tables_are_added_up():
     made = np.random.default_rng(2)
     features = made.normal(size=(3_000, 4)).round(1)
