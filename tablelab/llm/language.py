@@ -193,7 +193,9 @@ def languages(docs: DataFrame, held_out: Column, fit_rows: int = FIT_ROWS) -> Da
 def keep_clear_language(docs: DataFrame, least: float = LEAST_SHARE, fit_rows: int = FIT_ROWS) -> DataFrame:
     """The documents, with all their columns, of which one known language wrote at least the ``least`` share.
 
-    If no document has a language to learn from, all texts with a letter stay.
+    Null and empty texts, and others without a letter, go; texts count whole,
+    however long they are. If no document has a language to learn from, all texts
+    with a letter stay.
     """
     model = fit(docs, fit_rows)
 

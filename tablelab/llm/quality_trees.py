@@ -129,7 +129,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
 
 
 def keep_good_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """The documents, with all their columns, that pass the fixed rules and that the trees keep."""
+    """The documents, with all their columns, that pass the fixed rules and that the trees keep.
+
+    Null and empty texts go, since they have no words; texts count whole, however long they are.
+    """
     trees = _learnt(docs, labels, fit_rows)
 
     def good(texts: pa.Array) -> np.ndarray:

@@ -147,7 +147,8 @@ def _rows_with_print(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFr
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
 
-    Different texts that share an id are judged each on its own; of several with
+    Null and empty texts are copies of each other, so one of them stays. Texts count
+    whole, however long they are. Different texts that share an id are judged each on its own; of several with
     the smallest id in one group, one stays. Rows without an id cannot be told
     apart and all stay.
     """

@@ -140,7 +140,9 @@ def _free_name(docs: DataFrame) -> str:
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
     """The mix itself: every document, with all its columns, as often as the mix takes it.
 
-    Rows with equal ids are all taken as often as the one that is taken most.
+    Null and empty texts are taken as often as every document of their source is at
+    least. A very long text is taken whole or not at all. Rows with equal ids are all
+    taken as often as the one that is taken most.
     """
     taken = mix_sources(docs, weights, share, most).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
     columns = [docs[c] for c in docs.columns]

@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tablelab.llm import queries
+from tablelab.llm import quality_trees, queries
+from tablelab.llm.batches import remainder
 from tablelab.llm.tokens import tokenizer_file
 from tests.conftest import data_root
 
@@ -96,6 +97,14 @@ def test_quality_rules_count_like_a_plain_version(spark, folder, docs, labels):
     assert np.mean([kept == (quality == 1) for kept, quality in judged]) >= 0.98
 
 
+def test_quality_verdicts_on_labels_not_learnt_from(spark):
+    where = f"{data_root()}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{where}/{t}.parquet") for t in ("documents", "labels"))
+    found = quality_trees.quality_verdicts(docs, labels.filter(remainder(3) != 1)).join(labels.filter(remainder(3) == 1), "doc_id")
+    judged = [(r["kept"], r["quality"]) for r in rows(found.filter("NOT base_failed AND quality IS NOT NULL"))]
+    assert len(judged) > 100 and np.mean([kept == (quality == 1) for kept, quality in judged]) >= 0.95
+
+
 def test_edit_fingerprints(spark, folder, docs):
     found = {r["doc_id"]: r for r in rows(queries.edit_fingerprints(spark, folder))}
     order = sorted(docs, reverse=True)
