@@ -89,7 +89,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")), F.monotonically_increasing_id().alias("row"))
     keys = ["chunk", "lang"]  # text first, which sorts fastest
     # Tasks send each chunk of a source about once already, so counts are not combined again before they move.
-    uses = (texts.mapInArrow(_chunks, CHUNKS).repartition(*keys).groupBy(*keys, "mixed", "source")
+    # Chunks of digits and signs alone are empty once trimmed, and hold no term.
+    uses = (texts.mapInArrow(_chunks, CHUNKS).filter("chunk != ''").repartition(*keys).groupBy(*keys, "mixed", "source")
             .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")))
     over = lambda total: total.over(Window.partitionBy(*keys))
     chunks = write_new_table(uses.withColumns({"lang_n": over(F.sum("n")), "documents": over(F.sum("documents")), "first": over(F.min("first")), "last": over(F.max("last"))}), "chunk_counts")

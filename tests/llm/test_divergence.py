@@ -66,6 +66,12 @@ def test_documents_are_counted_once_for_each_term(spark):
     check(spark, rows)
 
 
+def test_numbers_and_signs_are_no_terms(spark):
+    rows = [(i, f"{'12 ' * i} - the (!) harbour" + " the" * (i % 3), "en", "st"[i % 2], None, None) for i in range(8)]
+    assert {r.term for r in divergence.term_counts(spark.createDataFrame(rows, SCHEMA)).collect()} == {"the", "harbour"}
+    check(spark, rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, None, None, None), (2, "", "en", "a"), (3, "12 34 !", "en", "b"), (4, "x" * 300_000, "de", "a"), (5, "x" * 300_000, "de", "b"), (None, "x" * 300_000 + "\x00y", "de", None)]
     check(spark, [(*r, None, None) for r in rows])
