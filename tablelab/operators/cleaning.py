@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.functions.missing import col, missing, nan_to_null, present
+from tablelab.functions.missing import col, missing, nan_to_null, present, quote
 from tablelab.functions.rounding import threshold
 from tablelab.operators.profile import long_values
 from tablelab.operators.ranking import exact_quantiles
@@ -37,9 +37,7 @@ def drop_sparse_columns(df: DataFrame, prop_required: float) -> DataFrame:
 def drop_sparse_rows(df: DataFrame, prop_required: float, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows holding at least round(prop x columns) present values among ``columns``."""
     names = list(columns) if columns is not None else df.columns
-    need = threshold(prop_required, len(names))
-    n_present = sum((present(df, c).cast("int") for c in names), F.lit(0))
-    return df.where(n_present >= F.lit(need))
+    return df.dropna(thresh=threshold(prop_required, len(names)), subset=list(map(quote, names)))
 
 
 def handle_missing(df: DataFrame, prop_required_column: float = 0.5,
@@ -61,7 +59,7 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep rows with every column present."""
-    return df.where(all_of(present(df, c) for c in df.columns))
+    return df.dropna(subset=list(map(quote, df.columns)))
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.missing import col, nan_to_null
+from tablelab.functions.missing import col, nan_to_null, nan_to_null_col
 from tablelab.operators.cleaning import drop_incomplete, fill_constants, handle_missing, present_counts
 from tablelab.operators.features import AffineScaler, fit_minmax, hash_split, holdout_sizes, numeric_double_columns, part_sizes
 from tablelab.operators.relational import (
@@ -78,13 +78,12 @@ def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_unit(properties: DataFrame) -> DataFrame:
-    return filter_in(nan_to_null(properties), "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
+    return filter_in(properties, "propertylandusetypeid", SINGLE_UNIT_LAND_USE)
 
 
 def with_rooms(homes: DataFrame) -> DataFrame:
-    return homes.where((col("bedroomcnt") > 0) & (col("bathroomcnt") > 0)
-                       & ((col("unitcnt") <= 1) | col("unitcnt").isNull())
-                       & (col("calculatedfinishedsquarefeet") > 350))
+    beds, baths, units, area = (nan_to_null_col(homes, c) for c in ("bedroomcnt", "bathroomcnt", "unitcnt", "calculatedfinishedsquarefeet"))
+    return homes.where((beds > 0) & (baths > 0) & ((units <= 1) | units.isNull()) & (area > 350))
 
 
 def residential(properties: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def residential(properties: DataFrame) -> DataFrame:
 
     They only concern the parcel, so on a lazy :func:`build_properties` they run
     before its joins."""
-    return with_rooms(single_unit(properties))
+    return with_rooms(single_unit(nan_to_null(properties)))
 
 
 def finishing_steps(homes: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
@@ -116,20 +115,27 @@ def finishing_steps(homes: DataFrame, prop_required_column: float = 0.5, prop_re
     yield drop_incomplete(df)
 
 
+def finished(homes: DataFrame, *options: float | bool) -> DataFrame:
+    """Complete rows of what :func:`residential` returned, after all :func:`finishing_steps`."""
+    *_, cleaned = finishing_steps(homes, *options)
+    return cleaned
+
+
 def wrangle(properties: DataFrame, prop_required_column: float = 0.5, prop_required_row: float = 0.7,
             area_cap: bool = False) -> DataFrame:
     """Clean the denormalised table into complete single-unit residential rows."""
-    *_, cleaned = finishing_steps(residential(properties), prop_required_column, prop_required_row, area_cap)
-    return cleaned
+    return finished(residential(properties), prop_required_column, prop_required_row, area_cap)
 
 
 def missing_by_step(properties: DataFrame) -> DataFrame:
-    """``(step, n_rows, column_name, n_missing)`` for every column left after each cleaning step; step 0 is the input."""
-    start = nan_to_null(properties)
-    homes = single_unit(start)
+    """``(step, n_rows, column_name, n_missing)`` for every column left after each cleaning step; step 0 is the input.
+
+    Every step counts NaN as missing itself. Turning it into null first would repeat
+    that test wherever a later step reads the column, in code too long to be compiled."""
+    homes = single_unit(properties)
     rooms = with_rooms(homes)
     found = []
-    for step, df in enumerate([start, homes, rooms, *finishing_steps(rooms)]):
+    for step, df in enumerate([properties, homes, rooms, *finishing_steps(rooms)]):
         rows, present = present_counts(df)
         found += [(step, rows, name, rows - n) for name, n in present.items()]
     return properties.sparkSession.createDataFrame(found, "step int, n_rows long, column_name string, n_missing long")
@@ -152,7 +158,7 @@ def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the joined rows of single-unit homes are written in between, for the
     sparsity step reads them twice."""
     homes = write_new_table(residential(build_properties(*read_sources(spark, data_dir))), "single_unit_homes")
-    return write_new_table(wrangle(homes), "wrangle_properties")
+    return write_new_table(finished(homes), "wrangle_properties")
 
 
 def jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:

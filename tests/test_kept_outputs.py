@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.functions.missing import present
 from tablelab.operators import clustering, features, ranking, regression, relational
 from tablelab.plans import customers, exploration, findings, flowers, incremental, properties
-from tablelab.sources.storage import new_table_path
+from tablelab.sources.storage import new_table_path, write_new_table
 from tablelab.sources.tables import read_table
 from tests.compare import beside, canon
 from tests.conftest import data_root
@@ -243,6 +245,29 @@ def test_multivariate_report_content(spark, train):
 
 # --- cleaning steps, segments and predictions of homes ------------------------
 
+def test_cleaning_steps_are_short_enough_to_be_compiled(spark, folder, capsys):
+    """The JVM only interprets methods beyond 8,000 bytes, many times slower than compiled ones."""
+    acquired = properties.acquire_properties(spark, folder)
+    homes = write_new_table(properties.residential(acquired), "homes")
+    rooms = properties.with_rooms(properties.single_unit(acquired))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no generated code before they run
+    try:
+        for df in [properties.finished(homes), *properties.finishing_steps(rooms)]:
+            df.agg(*[F.count_if(present(df, c)) for c in df.columns]).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
+
+
+def test_missing_numbers_are_one_in_every_cleaning_step(spark, folder):
+    acquired = properties.acquire_properties(spark, folder)
+    doubles = [f.name for f in acquired.schema if f.dataType.simpleString() == "double"]
+    with_nan = acquired.withColumns({c: F.coalesce(c, F.lit(float("nan"))) for c in doubles})
+    assert canon(properties.missing_by_step(with_nan).collect()) == canon(properties.missing_by_step(acquired).collect())
+
+
 def test_cleaning_audit(spark, folder):
     audit = properties.cleaning_audit(spark, folder)
     steps = {r.step: r for r in audit.collect()}
