@@ -32,8 +32,10 @@ shuffle nor the written table follows the number of different values.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,8 +143,25 @@ def _brackets(n: int, probs: Sequence[float], grid: Sequence[float]) -> list[tup
     return found
 
 
+def _moved_counts(brackets: Sequence[Sequence[tuple[float, float]]]):
+    """Counts each batch's values, moved into the ``brackets`` of their group; ``place`` is the group's number there."""
+    ends = [np.array(b).T for b in brackets]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, value = (batch.column(c).to_numpy() for c in ("place", "value"))
+            for i in np.unique(place):
+                low, high = ends[i]
+                own = value[place == i]
+                last = np.searchsorted(low, own, "right") - 1
+                values, counts = np.unique(np.where(last < 0, -np.inf, np.minimum(own, high[last])), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i, np.int32)), pa.array(values), pa.array(counts)], names=["place", "value", "cnt"])
+
+    return run
+
+
 def _lumped(rows: DataFrame, probs: Column, groups: Sequence[str]) -> DataFrame:
-    """``rows`` with every value outside the brackets moved down to the nearest one below, or to minus infinity.
+    """``(groups..., value, cnt)``, with every value outside the brackets moved down to the nearest one below, or to minus infinity.
 
     That changes neither the order of the rows nor the values at the requested ranks.
     """
@@ -150,13 +169,12 @@ def _lumped(rows: DataFrame, probs: Column, groups: Sequence[str]) -> DataFrame:
     grid = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.expr(f"percentile_approx(value, array({steps}), {ACCURACY})").alias("grid"))
     found = grid.withColumn("q", probs).limit(MAX_GROUPS + 1).collect()
     if len(found) > MAX_GROUPS:
-        return rows
-    schema = T.StructType([*(rows.schema[g] for g in groups), *T.StructType.fromDDL("brackets array<struct<low: double, high: double>>").fields])
-    known = rows.sparkSession.createDataFrame([(*(r[g] for g in groups), _brackets(r.n, r.q, r.grid)) for r in found], schema)
-    value = F.col("value")
-    last = F.try_element_at(F.filter("brackets", lambda b: b.low <= value), F.lit(-1))
-    moved = F.when(last.isNull(), F.lit(-math.inf)).otherwise(F.least(value, last.high))
-    return _join_on(rows, F.broadcast(known), groups).select(*groups, moved.alias("value"))
+        return value_counts_by_group(rows, "value", groups)
+    schema = T.StructType([*(rows.schema[g] for g in groups), T.StructField("place", T.IntegerType())])
+    known = F.broadcast(rows.sparkSession.createDataFrame([(*(r[g] for g in groups), i) for i, r in enumerate(found)], schema))
+    moved = _join_on(rows, known, groups).select("place", "value").mapInArrow(
+        _moved_counts([_brackets(r.n, r.q, r.grid) for r in found]), "place int, value double, cnt long")
+    return moved.groupBy("place", "value").agg(F.sum("cnt").alias("cnt")).join(known, "place").select(*groups, "value", "cnt")
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] | Column, groups: Sequence[str] = (),
@@ -170,8 +188,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] | Column,
     """
     rows = df.where(present(df, value)).select(*[col(g) for g in groups], col(value).cast("double").alias("value"))
     wanted = probs if isinstance(probs, Column) else F.array(*[F.lit(float(p)) for p in probs])
-    counts = value_counts_by_group(_lumped(rows, wanted, groups), "value", groups)
-    return exact_quantiles_of_counts(counts, wanted, groups, values_per_bucket)
+    return exact_quantiles_of_counts(_lumped(rows, wanted, groups), wanted, groups, values_per_bucket)
 
 
 def exact_quantiles_of_counts(vc: DataFrame, probs: Column,

@@ -121,6 +121,16 @@ def test_quantiles_of_many_values_count_only_a_few(spark, shape):
     assert lumped.where("g = 'large'").distinct().count() < 1_500
 
 
+def test_values_are_counted_where_they_are_read(spark):
+    rows = [(g, float(i % 7)) for i in range(900) for g in (None, "a")] + [("b", float("inf")), ("b", -0.0), ("b", 0.0)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(3)
+    counted = {}
+    for r in ranking._lumped(df, F.array(F.lit(0.5)), ["g"]).collect():
+        counted[r.g] = counted.get(r.g, 0) + r.cnt
+    assert counted == {None: 900, "a": 900, "b": 3}
+    assert {r.g: r.value for r in ranking.exact_quantiles(df, "value", [0.5], ["g"]).collect()} == {None: 3.0, "a": 3.0, "b": 0.0}
+
+
 def test_sample_moves_hashes_only(spark):
     rows = [(i, "text" * 50) for i in range(500)] + [(7, "copy")] * 300
     df = spark.createDataFrame(rows, "a long, b string")
