@@ -48,12 +48,14 @@ def batch_rows(batch: DataFrame, side: DataFrame) -> DataFrame:
     return side.join(latest, on="parcelid", how="inner").select(*[col(c) for c in ACQUIRED_COLUMNS])
 
 
-def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert on (id, logerror), keeping the later transactiondate."""
-    both = incoming if stored is None else stored.unionByName(incoming)
+def merge(stored: DataFrame | None, incoming: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Upsert on (id, logerror), keeping the later transactiondate; ``bucket`` is added.
+
+    Rows move once, to their bucket, and are merged and written there."""
+    both = (incoming if stored is None else stored.unionByName(incoming)).withColumn("bucket", _bucket(buckets)).repartition("bucket")
     others = [c for c in ACQUIRED_COLUMNS if c not in KEY]
-    best = both.groupBy(*KEY).agg(F.max_by(F.struct(*[col(c) for c in others]), col("transactiondate")).alias("_r"))
-    return best.select(*KEY, "_r.*").select(*[col(c) for c in ACQUIRED_COLUMNS])
+    best = both.groupBy("bucket", *KEY).agg(F.max_by(F.struct(*[col(c) for c in others]), col("transactiondate")).alias("_r"))
+    return best.select("bucket", *KEY, "_r.*").select(*[col(c) for c in ACQUIRED_COLUMNS], "bucket")
 
 
 def _version(path: str) -> tuple[int, str]:
@@ -95,10 +97,10 @@ def apply_batches(spark: SparkSession, location: str, side: DataFrame, batches:
         rows = write_new_table(incoming, "delivered_properties")
         touched = {r.bucket for r in rows.select(_bucket(buckets)).distinct().collect()}
         old = [stored[b] for b in touched if stored.get(b)]
-        merged = merge(_read_buckets(spark, schema, old) if old else None, rows)
+        merged = merge(_read_buckets(spark, schema, old) if old else None, rows, buckets)
         folder = f"{location}/buckets/{delivery}-{uuid.uuid4().hex}"
         if touched:
-            merged.withColumn("bucket", _bucket(buckets)).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+            merged.write.partitionBy("bucket").parquet(folder)
         stored = {b: f"{folder}/bucket={b}" if b in touched else stored.get(b) for b in range(buckets)}
         manifest = spark.createDataFrame(list(stored.items()), "bucket int, folder string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{location}/manifests/v{number:09d}-{delivery}")

@@ -170,6 +170,15 @@ def test_a_delivery_rewrites_only_its_buckets(spark, folder):
     assert sorted(again.inputFiles()) == sorted(second.inputFiles())
 
 
+def test_delivered_rows_move_once(spark, folder):
+    stored = properties.build_properties(*properties.read_sources(spark, folder))
+    stored = write_new_table(stored, "incremental_test")
+    merged = incremental.merge(stored, stored)
+    assert merged.columns[-1] == "bucket"  # already lies there, ready to be written
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+
+
 def test_cached_acquisition_follows_its_sources(spark, folder):
     root = new_table_path(spark, "cache_sources")
     for name in ("parcels", "parcel_txns", *(t for t, _, _ in incremental.LOOKUPS)):
