@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tablelab.functions.missing import col, nan_to_null, present
 from tablelab.operators.cleaning import iqr_table
-from tablelab.operators.ranking import exact_quantiles
+from tablelab.operators.ranking import _join_on, broadcast_few, exact_quantiles
 
 
 def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float] | None]:
@@ -189,13 +189,21 @@ def swarm_points(df: DataFrame, value: str, by: str | Sequence[str], key: str, p
                  seed: int = 0) -> DataFrame:
     """Up to ``per_group`` rows per class, chosen by a seeded hash of the key; ``by`` names one or more class columns.
 
-    ``row_number() <= k`` over the class lets Spark take a k-row group limit in
-    every task before the shuffle, so no class is ever sorted whole.
+    Hashes fall into levels, each half as wide as the next. A first pass counts every
+    class's rows per level, and only the lowest levels that hold enough rows are
+    sorted, so neither a class nor a task's share of the rows is ever sorted whole.
     """
     groups = _names(by)
     base = nan_to_null(df.select(col(key), *map(col, groups), col(value))).dropna(subset=[*groups, value])
-    w = Window.partitionBy(*map(col, groups)).orderBy(F.xxhash64(F.lit(seed), col(key)), col(key))
-    return base.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group).drop("_rn")
+    order = F.xxhash64(F.lit(seed), col(key))
+    hashed = base.withColumn("_level", F.floor(F.log2(order.cast("double") + F.lit(2.0 ** 63 + 1))).cast("int"))
+    lower = Window.partitionBy(*map(col, groups)).orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
+    last = (hashed.groupBy(*map(col, groups), "_level").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_lower", F.coalesce(F.sum("_n").over(lower), F.lit(0))).where(F.col("_lower") < per_group)
+            .groupBy(*map(col, groups)).agg(F.max("_level").alias("_last")))
+    low = _join_on(hashed, broadcast_few(last), groups, extra=F.col("_level") <= F.col("_last")).select(*map(col, base.columns))
+    w = Window.partitionBy(*map(col, groups)).orderBy(order, col(key))
+    return low.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_group).drop("_rn")
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> DataFrame:
@@ -211,22 +219,42 @@ def scatter_grid(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> Data
 
 
 def pair_grid(df: DataFrame, measures: Sequence[str], by: str, bins: int = 10, against: str | None = None) -> DataFrame:
-    """:func:`scatter_grid` for every ordered pair (x before y), or for each measure with ``against``, in one scan."""
+    """:func:`scatter_grid` for every ordered pair (x before y), or for each measure with ``against``, in one scan.
+
+    Tasks count the cells of each batch they read, so no row is copied for each pair.
+    """
     chosen = [(m, against) for m in measures] if against else list(combinations(measures, 2))
     measures = [*measures, against] if against else measures
     ranges = fit_ranges(df, measures)
-    clean = nan_to_null(df.select(col(by), *[col(m).cast("double").alias(m) for m in measures]))
+    usable = [m for m in measures if ranges[m]]
     pairs = [(a, b) for a, b in chosen if ranges[a] and ranges[b]]
-    structs = F.array(*[F.struct(F.lit(a).alias("x_measure"), F.lit(b).alias("y_measure"),
-                                 F.when(col(a).isNotNull() & col(b).isNotNull(),
-                                        F.struct(bin_of(col(a), *ranges[a], bins).alias("x"),
-                                                 bin_of(col(b), *ranges[b], bins).alias("y"))).alias("c"))
-                        for a, b in pairs])
-    exploded = clean.where(col(by).isNotNull()).select(col(by), F.explode(structs).alias("p")).where(
-        F.col("p.c").isNotNull())
-    return exploded.groupBy(F.col("p.x_measure").alias("x_measure"), F.col("p.y_measure").alias("y_measure"),
-                            col(by), F.col("p.c.x").alias("x_bin"), F.col("p.c.y").alias("y_bin")).agg(
-        F.count(F.lit(1)).alias("n"))
+    clean = nan_to_null(df.select(col(by), *[col(m).cast("double").alias(m) for m in usable])).where(col(by).isNotNull())
+    binned = clean.select(col(by), *[bin_of(col(m), *ranges[m], bins).alias(f"_bin{i}") for i, m in enumerate(usable)])
+    schema = T.StructType([T.StructField(by, df.schema[by].dataType), *[T.StructField(c, T.IntegerType()) for c in ("_pair", "x_bin", "y_bin")],
+                           T.StructField("_n", T.LongType())])
+    cells = binned.mapInArrow(_pair_cells([(usable.index(a), usable.index(b)) for a, b in pairs], bins), schema)
+    name = lambda side: F.get(F.array(*[F.lit(p[side]) for p in pairs]).cast("array<string>"), F.col("_pair"))
+    return cells.groupBy("_pair", col(by), "x_bin", "y_bin").agg(F.sum("_n").alias("n")).select(
+        name(0).alias("x_measure"), name(1).alias("y_measure"), col(by), "x_bin", "y_bin", "n")
+
+
+def _pair_cells(pairs: Sequence[tuple[int, int]], bins: int):
+    """Counts each batch's rows per class and cell of every pair; a batch has the class and then the bins of each measure."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = batch.column(0).dictionary_encode()
+            kind = classes.indices.to_numpy().astype(np.int64)
+            places = [c.fill_null(-1).to_numpy(zero_copy_only=False) for c in batch.columns[1:]]
+            for i, (a, b) in enumerate(pairs):
+                x, y = places[a], places[b]
+                both = (x >= 0) & (y >= 0)
+                cells, counts = np.unique((kind[both] * bins + x[both]) * bins + y[both], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [classes.dictionary.take(pa.array(cells // bins ** 2)), pa.array(np.full(len(cells), i, np.int32)),
+                     pa.array((cells // bins % bins).astype(np.int32)), pa.array((cells % bins).astype(np.int32)), pa.array(counts)],
+                    names=[batch.schema.names[0], "_pair", "x_bin", "y_bin", "_n"])
+
+    return run
 
 
 def rate_by_class(df: DataFrame, flag: Column, by: Column, by_name: str, z: float = 1.96) -> DataFrame:

@@ -15,10 +15,11 @@ The value-count table is written once to the shared folder and read back, so
 counting its distinct values and every branch of the plan start from that
 short scan instead of re-reading and re-aggregating the source.
 
-The small tables (bucket offsets, requested ranks) are joined without hints:
-adaptive execution measures their shuffled size at runtime and switches those
-joins to broadcast joins when they are under the broadcast threshold, falling
-back to shuffled joins otherwise.
+The ranks of all values get their bucket offsets by a broadcast join if there are
+few of them, so the values do not move again. The small tables of exact quantiles
+are joined without hints: adaptive execution measures their shuffled size at
+runtime and switches those joins to broadcast joins when they are under the
+broadcast threshold, falling back to shuffled joins otherwise.
 
 ``rows_below = bucket offset + running sum before the value``, and the
 mid-rank is ``rows_below + (count + 1) / 2``.
@@ -55,19 +56,29 @@ MAX_GROUPS = 1_000
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
              extra: Column | None = None) -> DataFrame:
     """Equi-join on ``keys`` (null-safe) keeping one copy of each key."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+    r = right.select(*[col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        c = col(k).eqNullSafe(col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     if extra is not None:
-        cond = extra if cond is None else cond & extra
+        cond = extra if cond is None else extra & cond
     if cond is None:
         cond = F.lit(True)
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def broadcast_few(df: DataFrame, rows: int = 10 * MAX_GROUPS) -> DataFrame:
+    """``df`` computed now and sent to every task if it has at most so many ``rows``; else as it is.
+
+    A large table joined to it then stays where it is, instead of moving to as many
+    tasks as there are groups.
+    """
+    found = df.limit(rows + 1).collect()
+    return F.broadcast(df.sparkSession.createDataFrame(found, df.schema)) if len(found) <= rows else df
+
+
 def value_counts_by_group(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """``(groups..., value, cnt)`` over present values, as doubles."""
     return (df.where(present(df, value))
@@ -117,7 +128,7 @@ def cumulative_ranks(vc: DataFrame, groups: Sequence[str] = (),
     """
     vc = write_new_table(vc, "value_counts")
     bucketed = _bucketed(vc, values_per_bucket)
-    offsets = _offsets(bucketed, groups).select(*groups, "bucket", "boff")
+    offsets = broadcast_few(_offsets(bucketed, groups).select(*groups, "bucket", "boff"))
     ranked = _join_on(_within(bucketed, groups), offsets, [*groups, "bucket"])
     return ranked.select(
         *vc.columns,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.missing import col, nan_to_null
 from tablelab.functions.pvalues import chi2_upper_tail, normal_upper_tail, student_t_two_sided
-from tablelab.operators.ranking import _join_on, cumulative_ranks
+from tablelab.operators.ranking import _join_on, broadcast_few, cumulative_ranks
 from tablelab.sources.storage import write_new_table
 
 
@@ -95,30 +95,28 @@ def spearman(df: DataFrame, x: str, y: str, groups: Sequence[str] = ()) -> DataF
     """Rank correlation (Pearson on mid-ranks) with its two-sided t p-value, in every group.
 
     Rows missing either value are left out; rho and p_value are null where a column
-    is constant or fewer than three rows are used. Equal pairs are counted first,
-    and the ranks of y are added up for each x before x is ranked, so a frequent
-    value is a few rows in the joins, not all of its rows.
+    is constant or fewer than three rows are used. Equal pairs are counted first, so
+    a frequent value is a few rows in the join, not all of its rows. That join gives
+    each x the ranks of its y added up, and with them x is ranked.
     """
     base = nan_to_null(df.select(*map(col, groups), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y")))
     pairs = (base.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
              .groupBy(*groups, "_x", "_y").agg(F.count(F.lit(1)).alias("_n")))
     pairs = write_new_table(pairs, "value_pairs")
+    sizes = broadcast_few(pairs.groupBy(*groups).agg(F.sum("_n").alias("_all")))
 
-    def ranks(name: str) -> DataFrame:
-        counts = pairs.groupBy(*groups, F.col(name).alias("value")).agg(F.sum("_n").alias("cnt"))
-        ranked = cumulative_ranks(counts, groups)
+    def ranks(counts: DataFrame) -> DataFrame:
         # Ranks around their mean (n + 1) / 2 keep the sums of products small.
-        sizes = counts.groupBy(*groups).agg(F.sum("cnt").alias("_all"))
-        return _join_on(ranked, sizes, groups).select(
-            *groups, F.col("value").alias(name), "cnt", "_all", (F.col("midrank") - (F.col("_all") + 1) / 2).alias("_rank"))
-
-    of_y = ranks("_y")
-    by_x = (_join_on(pairs, of_y.select(*groups, "_y", "_rank"), [*groups, "_y"])
-            .groupBy(*groups, "_x").agg(F.sum(F.col("_n") * F.col("_rank")).alias("_ranks_y")))
-    square = F.sum(F.col("cnt") * F.col("_rank") * F.col("_rank"))
-    left = _join_on(ranks("_x"), by_x, [*groups, "_x"]).groupBy(*groups).agg(
-        F.max("_all").alias("n"), square.alias("vx"), F.sum(F.col("_rank") * F.col("_ranks_y")).alias("cov"))
-    m = _join_on(left, of_y.groupBy(*groups).agg(square.alias("vy")), groups)
+        return _join_on(cumulative_ranks(counts, groups), sizes, groups).withColumn("_rank", F.col("midrank") - (F.col("_all") + 1) / 2)
+
+    of_y = ranks(pairs.groupBy(*groups, F.col("_y").alias("value")).agg(F.sum("_n").alias("cnt"))).select(*groups, "value", "_rank")
+    summed = F.col("_n") * F.col("_rank")
+    by_x = (_join_on(pairs, of_y, groups, extra=F.col("_y") == F.col("value"))
+            .groupBy(*groups, F.col("_x").alias("value"))
+            .agg(F.sum("_n").alias("cnt"), F.sum(summed).alias("_ranks_y"), F.sum(summed * F.col("_rank")).alias("_squares_y")))
+    m = ranks(by_x).groupBy(*groups).agg(
+        F.max("_all").alias("n"), F.sum(F.col("cnt") * F.col("_rank") * F.col("_rank")).alias("vx"),
+        F.sum("_squares_y").alias("vy"), F.sum(F.col("_rank") * F.col("_ranks_y")).alias("cov"))
     valid = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
     rho = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))))
     out = m.select(*groups, rho.alias("rho"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))

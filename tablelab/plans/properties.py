@@ -156,8 +156,10 @@ def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquire and clean the property table; the cleaned table is written.
 
     Only the joined rows of single-unit homes are written in between, for the
-    sparsity step reads them twice."""
-    homes = write_new_table(residential(build_properties(*read_sources(spark, data_dir))), "single_unit_homes")
+    sparsity step reads them twice. The rules for homes only concern the parcel and
+    come first: after the joins, they would make the joins' code too long to be compiled."""
+    parcels, txns, lookups = read_sources(spark, data_dir)
+    homes = write_new_table(build_properties(with_rooms(single_unit(parcels)), txns, lookups), "single_unit_homes")
     return write_new_table(finished(homes), "wrangle_properties")
 
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions.missing import present
-from tablelab.operators import clustering, features, ranking, regression, relational
+from tablelab.operators import clustering, distributions, features, ranking, regression, relational, stats
 from tablelab.plans import customers, exploration, findings, flowers, incremental, properties
 from tablelab.sources.storage import new_table_path, write_new_table
 from tablelab.sources.tables import read_table
@@ -264,20 +266,56 @@ def test_multivariate_report_content(spark, train):
 
 # --- cleaning steps, segments and predictions of homes ------------------------
 
-def test_cleaning_steps_are_short_enough_to_be_compiled(spark, folder, capsys):
-    """The JVM only interprets methods beyond 8,000 bytes, many times slower than compiled ones."""
-    acquired = properties.acquire_properties(spark, folder)
-    homes = write_new_table(properties.residential(acquired), "homes")
-    rooms = properties.with_rooms(properties.single_unit(acquired))
+def longest_method(spark, capsys, frames) -> int:
+    """Bytes of the longest method generated for ``frames``. The JVM only interprets methods beyond 8,000, many times slower than compiled ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no generated code before they run
     try:
-        for df in [properties.finished(homes), *properties.finishing_steps(rooms)]:
-            df.agg(*[F.count_if(present(df, c)) for c in df.columns]).explain("codegen")
+        for df in frames:
+            df.explain("codegen")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
-    assert sizes and max(sizes) < 8_000
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
+def test_cleaning_steps_are_short_enough_to_be_compiled(spark, folder, capsys):
+    acquired = properties.acquire_properties(spark, folder)
+    homes = write_new_table(properties.residential(acquired), "homes")
+    rooms = properties.with_rooms(properties.single_unit(acquired))
+    steps = [properties.finished(homes), *properties.finishing_steps(rooms)]
+    assert longest_method(spark, capsys, [df.agg(*[F.count_if(present(df, c)) for c in df.columns]) for df in steps]) < 8_000
+
+
+def test_joined_homes_are_short_enough_to_be_compiled(spark, folder, capsys, monkeypatch):
+    written = {}
+    monkeypatch.setattr(properties, "write_new_table", lambda df, name: written.setdefault(name, df))
+    properties.wrangle_properties(spark, folder)
+    assert longest_method(spark, capsys, [written["single_unit_homes"]]) < 8_000
+
+
+def test_counts_of_many_pairs_are_short_enough_to_be_compiled(spark, train, capsys):
+    pairs = distributions.pair_grid(train, exploration.QUANT_VARS, exploration.CLASS)
+    assert longest_method(spark, capsys, [pairs]) < 8_000
+
+
+def test_pair_counts_with_missing_values(spark):
+    nan = float("nan")
+    rows = [(k, x, y, z) for k in (1, 2, None) for x in (0.0, 4.0, 10.0, None) for y in (nan, -1.0, 1.0) for z in (7.0, None)] * 2
+    df = spark.createDataFrame(rows, "k int, x double, y double, z double").withColumn("none", F.lit(None).cast("double"))
+    place = {"x": {0.0: 0, 4.0: 2, 10.0: 4}, "y": {-1.0: 0, 1.0: 4}, "z": {7.0: 2}}
+    want = Counter((a, b, r[0], place[a][r["kxyz".index(a)]], place[b][r["kxyz".index(b)]]) for r in rows for a, b in ("xy", "xz", "yz")
+                   if r[0] is not None and r["kxyz".index(a)] in place[a] and r["kxyz".index(b)] in place[b])
+    got = distributions.pair_grid(df.repartition(3), ["x", "y", "z", "none"], "k", bins=5)
+    assert {tuple(r)[:5]: r.n for r in got.collect()} == want
+    assert distributions.pair_grid(df.limit(0), ["x", "y"], "k").count() == 0
+
+
+def test_rank_correlation_joins_its_pairs_once(spark):
+    rows = [(g, float(i % 7), float(i * i % 11)) for g in ("a", None) for i in range(50)]
+    found = stats.spearman(spark.createDataFrame(rows, "g string, x double, y double"), "x", "y", ["g"])
+    x, y = (pd.Series([r[i] for r in rows[:50]]) for i in (1, 2))
+    assert {r.g: (pytest.approx(r.rho), r.n) for r in found.collect()} == {g: (x.rank().corr(y.rank()), 50) for g in ("a", None)}
+    assert not [f for f in found.inputFiles() if "value_pairs" in f]
 
 
 def test_missing_numbers_are_one_in_every_cleaning_step(spark, folder):
